@@ -1,0 +1,69 @@
+"""Heavy hitters with a mergeable frequency summary (Misra-Gries).
+
+Each task keeps at most ``k`` counters while it streams its rows: whenever it
+holds more, it subtracts the (k+1)-th largest count from all counters and
+drops those that reach zero.  Each counter then undercounts its value by at
+most n/(k+1), where n is the task's row count.  The tasks' summaries are
+added up per value, which keeps the error within N/(k+1) over all N rows, and
+every value whose true count is at least t·N is certain to have an estimate of
+at least (t − 1/(k+1))·N.  Only the summaries (at most ``k`` rows per task)
+are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+TOTAL_MARKER = "total"
+COUNTER_MARKER = "counter"
+
+
+def _summaries(column: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            total += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        out = pd.DataFrame(
+            {
+                "kind": [COUNTER_MARKER] * len(counts) + [TOTAL_MARKER],
+                "value": list(counts.index.astype("int64")) + [None],
+                "n": list(counts.to_numpy(dtype="int64")) + [total],
+            }
+        )
+        yield out.astype({"n": "int64"})
+
+    return summarize
+
+
+def frequent_values(df: DataFrame, column: str, share: float, error: float) -> DataFrame:
+    """Values of a bigint ``column`` whose count may reach ``share`` of the non-NULL rows.
+
+    Returns ``value`` and ``est`` (an undercount by at most ``error``·N).
+    Every value with a true count of at least ``share``·N is returned, and no
+    value whose true count is below (``share`` − ``error``)·N.
+    """
+    # n/(k+1) stays below half the allowed error.
+    k = int(2.0 / error) + 1
+    summary = df.select(F.col(column).cast("long").alias(column)).mapInPandas(
+        _summaries(column, k), "kind string, value long, n long"
+    )
+    merged = summary.groupBy("kind", "value").agg(F.sum("n").alias("est"))
+    total = merged.where(F.col("kind") == TOTAL_MARKER).select(F.col("est").alias("_total"), F.lit(1).alias("_one"))
+    counters = merged.where(F.col("kind") == COUNTER_MARKER).withColumn("_one", F.lit(1))
+    # Any value with count >= share*N has est > (share - error)*N; any below that cut is excluded.
+    threshold = F.lit(share - error) * F.col("_total")
+    return (
+        counters.join(F.broadcast(total), "_one")
+        .where(F.col("est") >= threshold)
+        .select("value", F.col("est").cast("long").alias("est"))
+    )
