@@ -58,28 +58,38 @@ def area_details(area: DataFrame, mall: DataFrame) -> DataFrame:
     return joined.withColumn("province", concat_or_empty("area_province", "mall_province"))
 
 
+def _chosen_areas(area: DataFrame, area_deal: DataFrame, mall: DataFrame) -> DataFrame:
+    best = last_area_per_link(area, area_deal)
+    return best.join(area_details(area, mall), "area_id", "left").withColumnRenamed("lead_id", "a_lead_id")
+
+
+def locate_deal_pairs(pairs: DataFrame, area: DataFrame, area_deal: DataFrame, mall: DataFrame) -> DataFrame:
+    """Add ``LOCATION_COLUMNS`` to pairs that have a deal: the lead's last area linked to that deal."""
+    chosen = _chosen_areas(area, area_deal, mall).where(F.col("link_deal_id").isNotNull())
+    located = pairs.join(
+        chosen, (F.col("lead_id") == F.col("a_lead_id")) & (F.col("deal_id") == F.col("link_deal_id")), "left"
+    ).drop("a_lead_id", "link_deal_id")
+    return located.withColumn("province", F.coalesce(F.col("province"), F.lit("")))
+
+
+def locate_leads_without_deal(pairs: DataFrame, area: DataFrame, area_deal: DataFrame, mall: DataFrame) -> DataFrame:
+    """Add ``LOCATION_COLUMNS`` to deal-less leads: the lead's last area linked to no deal."""
+    chosen = _chosen_areas(area, area_deal, mall).where(F.col("link_deal_id").isNull())
+    located = pairs.join(chosen, F.col("lead_id") == F.col("a_lead_id"), "left").drop("a_lead_id", "link_deal_id")
+    return located.withColumn("province", F.coalesce(F.col("province"), F.lit("")))
+
+
 def locate_pairs(pairs: DataFrame, area: DataFrame, area_deal: DataFrame, mall: DataFrame) -> DataFrame:
     """Add ``LOCATION_COLUMNS`` to ``pairs`` (columns ``lead_id``, ``deal_id``), one row per pair.
 
     Pairs with a deal match the link of that deal, pairs without a deal match
     the lead's unlinked areas; both are plain equi-joins.  ``province`` is ''
-    when the pair has no area.
+    when the pair has no area.  Callers that hold the two kinds of pairs
+    apart should use ``locate_deal_pairs`` and ``locate_leads_without_deal``.
     """
-    best = last_area_per_link(area, area_deal)
-    details = area_details(area, mall)
-    chosen = best.join(details, "area_id", "left")
-    with_deal = pairs.where(F.col("deal_id").isNotNull()).join(
-        chosen.where(F.col("link_deal_id").isNotNull()).withColumnRenamed("lead_id", "a_lead_id"),
-        (F.col("lead_id") == F.col("a_lead_id")) & (F.col("deal_id") == F.col("link_deal_id")),
-        "left",
+    return locate_deal_pairs(pairs.where(F.col("deal_id").isNotNull()), area, area_deal, mall).unionByName(
+        locate_leads_without_deal(pairs.where(F.col("deal_id").isNull()), area, area_deal, mall)
     )
-    without_deal = pairs.where(F.col("deal_id").isNull()).join(
-        chosen.where(F.col("link_deal_id").isNull()).withColumnRenamed("lead_id", "a_lead_id"),
-        F.col("lead_id") == F.col("a_lead_id"),
-        "left",
-    )
-    located = with_deal.unionByName(without_deal).drop("a_lead_id", "link_deal_id")
-    return located.withColumn("province", F.coalesce(F.col("province"), F.lit("")))
 
 
 def lead_pairs(lead: DataFrame, deal: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leasefunnel.session import settle
+
 ACCURACY = 10_000
 MARGIN = 3.0 / ACCURACY
 # Groups up to this size use their whole value range as the window (at most
@@ -46,6 +48,8 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, prob
     NULL values are ignored; groups whose values are all NULL get ``n`` 0 and NULL percentiles.
     """
     group_cols = list(group_cols)
+    # The passes below read the values several times: compute them once.
+    df = settle(df.select(*group_cols, value))
     vals = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     qs: list[float] = [0.0, 1.0]
     for p in probs:

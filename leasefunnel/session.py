@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that keep the activity plans to one shuffle per source table:
 # joins keyed on (deal_id, task id) reuse the deal_id partitioning instead of
@@ -30,3 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
     return root.rstrip("/")
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table under the shared checkpoint folder and read it back.
+
+    Used where a plan needs the same rows several times (range bounds, range
+    counts and numbering; several percentile passes): the written table is
+    computed once, survives the loss of executors and cuts the lineage.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/settled/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

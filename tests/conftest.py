@@ -46,3 +46,13 @@ def odd(data_root) -> str:
 @pytest.fixture(scope="session")
 def tiny(data_root) -> str:
     return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session", autouse=True)
+def checkpoint_folder(spark, tmp_path_factory):
+    """Jobs write intermediate tables under spark.checkpoint.dir; give tests their own when none is set."""
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        folder = str(tmp_path_factory.mktemp("checkpoints"))
+        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(folder)
+    return spark.conf.get("spark.checkpoint.dir")
