@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.ml.feature import Bucketizer
 
 
 def conform_schema(df: DataFrame, schema: T.StructType, dates_as_text: str = "yyyy-MM-dd") -> DataFrame:
@@ -48,29 +49,32 @@ def surrogate_id(
     """Number the rows of ``df`` 1..N in ``order`` (ascending, NULLs last), densely and without gaps.
 
     The rows are cut into ranges of the first order column at approximate
-    quantiles, so each range is numbered by its own window task; a small
-    per-range count (one row per range) gives each range its starting offset.
-    Nothing but the range boundaries and counts reaches the driver, and the
-    numbering depends only on the row values, never on partitioning.  The
-    first order column must be numeric; NULLs form the last range.
+    quantiles (a binary-search bucketizer places each row), so each range is
+    numbered by its own window task.  The per-range row counts, one number per
+    range, give each range its starting offset.  Only the range boundaries and
+    counts reach the driver, and the numbering depends only on the row values,
+    never on partitioning.  The first order column must be numeric; NULLs form
+    the last range.  ``df`` is read three times, so pass stored rows.
     """
     first = order[0]
     n_buckets = buckets or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(df.where(F.col(first).isNotNull()).approxQuantile(first, probs, relative_error))) if probs else []
-    bucket = F.lit(0)
-    for i, b in enumerate(bounds):
-        bucket = F.when(F.col(first) > F.lit(b), F.lit(i + 1)).otherwise(bucket)
-    bucket = F.when(F.col(first).isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
-    keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    keyed = Bucketizer(splits=splits, inputCol="_first", outputCol="_bucket", handleInvalid="keep").transform(
+        # NULL becomes NaN, which the bucketizer keeps in a last range of its own.
+        df.withColumn("_first", F.coalesce(F.col(first).cast("double"), F.lit(float("nan"))))
+    ).drop("_first")
+    counts = sorted((int(r[0]), int(r[1])) for r in keyed.groupBy("_bucket").count().collect())
+    offsets, running = [], 0
+    for bucket, n in counts:
+        offsets.append((float(bucket), running))
+        running += n
+    offset_rows = df.sparkSession.createDataFrame(offsets or [(0.0, 0)], "_bucket double, _offset long")
     within = Window.partitionBy("_bucket").orderBy(*[_sort_key(c) for c in order])
     numbered = keyed.withColumn("_rn", F.row_number().over(within))
-    out = numbered.join(F.broadcast(offsets), "_bucket").withColumn(
+    # One offset per range: a bounded broadcast.
+    out = numbered.join(F.broadcast(offset_rows), "_bucket").withColumn(
         id_column, (F.col("_offset") + F.col("_rn")).cast("long")
     )
     return out.drop("_bucket", "_rn", "_offset")
