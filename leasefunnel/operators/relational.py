@@ -60,7 +60,8 @@ def surrogate_id(
     n_buckets = buckets or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = sorted(set(df.where(F.col(first).isNotNull()).approxQuantile(first, probs, relative_error))) if probs else []
-    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    # The bucketizer needs at least one inner split, even for empty or single-valued input.
+    splits = [float("-inf"), *([float(b) for b in bounds] or [0.0]), float("inf")]
     keyed = Bucketizer(splits=splits, inputCol="_first", outputCol="_bucket", handleInvalid="keep").transform(
         # NULL becomes NaN, which the bucketizer keeps in a last range of its own.
         df.withColumn("_first", F.coalesce(F.col(first).cast("double"), F.lit(float("nan"))))
