@@ -1,59 +1,44 @@
-"""Per-deal metrics over activity rows: time to close, first activity, first contact, current state.
+"""Per-deal metrics: time to close, to first activity and to first contact, and the current state.
 
-All metrics of a deal come out of one aggregation keyed on ``deal_id``.  The
-activity rows are already hash-partitioned and sorted on ``deal_id`` by the
-joins that built them, so the aggregation adds no shuffle; "first" and "last"
-in activity order are ``min`` / ``max`` of a struct led by (task id, comment id).
+They are read from the per-deal summary of ``operators.summaries``, whose
+structs hold the first close, first contact, first and last activity rows of
+each deal in activity order (task id, then comment id).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasefunnel.functions import hours_between
+from leasefunnel.operators.summaries import deal_summary
 
-CLOSE_STATUSES = ("win", "lose")
-CONTACT_STATUS = "contacted"
 TRANSFER_STATUS = "transfer"
 
+CURRENT_STATE_COLUMNS = (
+    "task_id",
+    "status",
+    "task_status",
+    "due_date",
+    "task_updated_at",
+    "comment_user_id",
+    "comment_status",
+    "comment_created_at",
+)
 
-def _ordered(*extra: str) -> Column:
-    return F.struct(F.col("deal_task_id"), F.col("comment_id"), *[F.col(c) for c in extra])
-
-
-def deal_metric_rows(
-    rows: DataFrame, last_row_columns: tuple[str, ...] = (), carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """One row per deal of ``rows`` (activity rows with non-NULL ``deal_id``) with its metric inputs.
-
-    Output columns: ``lead_id``, ``deal_id``, ``deal_created_at`` and structs
-    ``close`` (first win/lose row), ``contact`` (first contacted row), ``first``
-    (first row), and ``last`` (last row, carrying ``last_row_columns``), plus
-    the deal- or lead-level columns named in ``carry``.
-    """
-    is_close = F.col("comment_status").isin(list(CLOSE_STATUSES))
-    is_contact = F.col("comment_status") == F.lit(CONTACT_STATUS)
-    aggs = [
-        F.any_value("lead_id").alias("lead_id"),
-        F.any_value("deal_created_at").alias("deal_created_at"),
-        *[F.any_value(c).alias(c) for c in carry if c not in ("lead_id", "deal_created_at")],
-        F.min(F.when(is_close, _ordered("comment_created_at", "comment_status"))).alias("close"),
-        F.min(F.when(is_contact, _ordered("comment_created_at"))).alias("contact"),
-        F.min(_ordered("comment_created_at", "task_status", "task_updated_at")).alias("first"),
-    ]
-    if last_row_columns:
-        aggs.append(F.max(_ordered(*last_row_columns)).alias("last"))
-    return rows.groupBy("deal_id").agg(*aggs)
-
-
-def with_deal_hours(metrics: DataFrame) -> DataFrame:
-    """Add the three deal durations (double hours) and the identifying ids to ``deal_metric_rows`` output."""
-    created = F.col("deal_created_at")
-    first_activity_end = F.when(F.col("first.comment_id").isNotNull(), F.col("first.comment_created_at")).when(
+
+def first_activity_end():
+    """End of a deal's first activity: the first row's comment, else its task's transfer, else NULL."""
+    return F.when(F.col("first.comment_id").isNotNull(), F.col("first.comment_created_at")).when(
         F.col("first.task_status") == F.lit(TRANSFER_STATUS), F.col("first.task_updated_at")
     )
-    return metrics.withColumns(
+
+
+def with_deal_hours(summary: DataFrame) -> DataFrame:
+    """Add the three deal durations (double hours) and the rows they come from to a deal summary."""
+    created = F.col("deal_created_at")
+    end = first_activity_end()
+    return summary.withColumns(
         {
             "close_comment_id": F.col("close.comment_id"),
             "close_status": F.col("close.comment_status"),
@@ -62,56 +47,39 @@ def with_deal_hours(metrics: DataFrame) -> DataFrame:
             "first_contacted_time_used": hours_between(created, F.col("contact.comment_created_at")),
             "first_task_id": F.col("first.deal_task_id"),
             "first_comment_id": F.col("first.comment_id"),
-            "first_activity_end": first_activity_end,
-            "time_first_activity": hours_between(created, first_activity_end),
+            "time_first_activity": hours_between(created, end),
         }
     )
 
 
-def deal_time_to_close(rows: DataFrame) -> DataFrame:
+def deal_hours(lead: DataFrame, deal: DataFrame, task: DataFrame, comment: DataFrame) -> DataFrame:
+    """Every deal whose lead exists, with its close, contact and first-activity hours."""
+    return with_deal_hours(deal_summary(lead, deal, task, comment))
+
+
+def deal_time_to_close(hours: DataFrame) -> DataFrame:
     """Hours from each deal's creation to its first win or lose comment in activity order."""
-    m = with_deal_hours(deal_metric_rows(rows))
-    return m.select("lead_id", "deal_id", "close_comment_id", "close_status", "deal_time_used")
+    return hours.select("lead_id", "deal_id", "close_comment_id", "close_status", "deal_time_used")
 
 
-def deal_time_to_first_activity(rows: DataFrame) -> DataFrame:
+def deal_time_to_first_activity(hours: DataFrame) -> DataFrame:
     """Hours to the deal's first activity, judged on its first activity row only."""
-    m = with_deal_hours(deal_metric_rows(rows))
-    return m.select("lead_id", "deal_id", "first_task_id", "first_comment_id", "time_first_activity")
+    return hours.select("lead_id", "deal_id", "first_task_id", "first_comment_id", "time_first_activity")
 
 
-def deal_time_to_first_contact(rows: DataFrame) -> DataFrame:
+def deal_time_to_first_contact(hours: DataFrame) -> DataFrame:
     """Hours from each deal's creation to its first ``contacted`` comment in activity order."""
-    m = with_deal_hours(deal_metric_rows(rows))
-    return m.select("lead_id", "deal_id", "contact_comment_id", "first_contacted_time_used")
-
-
-CURRENT_STATE_COLUMNS = (
-    "task_id",
-    "status",
-    "task_status",
-    "due_date",
-    "task_updated_at",
-    "comment_user_id",
-    "comment_status",
-    "comment_created_at",
-)
+    return hours.select("lead_id", "deal_id", "contact_comment_id", "first_contacted_time_used")
 
 
-def deal_current_state(rows: DataFrame) -> DataFrame:
+def deal_current_state(lead: DataFrame, deal: DataFrame, task: DataFrame, comment: DataFrame) -> DataFrame:
     """Each deal's last activity row: its highest task id, then that task's highest comment id."""
-    m = deal_metric_rows(rows, CURRENT_STATE_COLUMNS)
+    m = deal_summary(lead, deal, task, comment, CURRENT_STATE_COLUMNS)
     return m.select(
         "lead_id",
         "deal_id",
         F.col("last.deal_task_id").alias("deal_task_id"),
-        F.col("last.task_id").alias("task_id"),
-        F.col("last.status").alias("status"),
-        F.col("last.task_status").alias("task_status"),
-        F.col("last.due_date").alias("due_date"),
-        F.col("last.task_updated_at").alias("task_updated_at"),
+        *[F.col(f"last.{c}").alias(c) for c in ("task_id", "status", "task_status", "due_date", "task_updated_at")],
         F.col("last.comment_id").alias("comment_id"),
-        F.col("last.comment_user_id").alias("comment_user_id"),
-        F.col("last.comment_status").alias("comment_status"),
-        F.col("last.comment_created_at").alias("comment_created_at"),
+        *[F.col(f"last.{c}").alias(c) for c in ("comment_user_id", "comment_status", "comment_created_at")],
     )

@@ -34,7 +34,7 @@ def _deal_rows(s: Snapshot) -> DataFrame:
 
 def current_state_all_pairs(s: Snapshot) -> DataFrame:
     """``deal_current_state`` of every deal plus an all-NULL row for each lead without a deal."""
-    deals = dm.deal_current_state(_deal_rows(s))
+    deals = dm.deal_current_state(s.lead, s.deal, s.deal_task, s.deal_comment)
     return deals.unionByName(with_null_columns(leads_without_deal(s.lead, s.deal).select("lead_id"), deals))
 
 
@@ -62,17 +62,20 @@ def run_display_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_deal_time_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from each deal's creation to its first win or lose comment."""
-    return dm.deal_time_to_close(_deal_rows(_snapshot(spark, source_dir)))
+    s = _snapshot(spark, source_dir)
+    return dm.deal_time_to_close(dm.deal_hours(s.lead, s.deal, s.deal_task, s.deal_comment))
 
 
 def run_deal_time_to_first_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from each deal's creation to its first activity, judged on its first task."""
-    return dm.deal_time_to_first_activity(_deal_rows(_snapshot(spark, source_dir)))
+    s = _snapshot(spark, source_dir)
+    return dm.deal_time_to_first_activity(dm.deal_hours(s.lead, s.deal, s.deal_task, s.deal_comment))
 
 
 def run_deal_time_to_first_contact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from each deal's creation to its first contact comment."""
-    return dm.deal_time_to_first_contact(_deal_rows(_snapshot(spark, source_dir)))
+    s = _snapshot(spark, source_dir)
+    return dm.deal_time_to_first_contact(dm.deal_hours(s.lead, s.deal, s.deal_task, s.deal_comment))
 
 
 def run_deal_current_state(spark: SparkSession, source_dir: str) -> DataFrame:

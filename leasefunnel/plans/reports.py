@@ -16,7 +16,7 @@ from leasefunnel.functions import full_name
 from leasefunnel.operators import location as loc
 from leasefunnel.operators import roster as ro
 from leasefunnel.operators import task_metrics as tm
-from leasefunnel.operators.deal_metrics import deal_metric_rows, with_deal_hours
+from leasefunnel.operators.deal_metrics import deal_hours
 from leasefunnel.operators.quantiles import exact_percentiles
 from leasefunnel.operators.relational import surrogate_id
 from leasefunnel.operators.timeline import deal_activity
@@ -29,7 +29,7 @@ CONTACT_STATUS = "contacted"
 def deal_outcomes(s: Snapshot) -> DataFrame:
     """Per deal whose lead exists: ``lead_id``, ``deal_id``, ``close_status``, ``deal_time_used``,
     ``contacted`` (has a contacted comment), and the contact and first-activity hours."""
-    m = with_deal_hours(deal_metric_rows(deal_activity(s.lead, s.deal, s.deal_task, s.deal_comment)))
+    m = deal_hours(s.lead, s.deal, s.deal_task, s.deal_comment)
     return m.select(
         "lead_id",
         "deal_id",
