@@ -1,14 +1,15 @@
 """Task-level metrics over activity rows.
 
 Every metric here sits on specific rows (the task's first row, its first
-contact row, the last row of a task step), so they are window expressions
-over the task or the deal; the windows reuse the ``deal_id`` partitioning of
-the activity rows.
+contact row, the last row of a task step).  Those rows are found with
+map-side reduced minimums and maximums per task or step, joined back on
+their unique key, so a task with very many comments is never gathered in one
+window partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasefunnel.functions import hours_between
@@ -38,19 +39,21 @@ def with_task_marks(rows: DataFrame) -> DataFrame:
     """Mark each activity row with the task's first-comment id and first-contact comment id.
 
     Adds ``task_first_comment_id`` and ``task_contact_comment_id`` (per task,
-    NULL on rows without a task).
+    NULL on rows without a task).  The per-task ids are reduced on the map side
+    and joined back on the unique task id.
     """
-    task = Window.partitionBy("deal_id", "deal_task_id")
-    has_task = F.col("deal_task_id").isNotNull()
-    return rows.withColumns(
-        {
-            "task_first_comment_id": F.when(has_task, F.min("comment_id").over(task)),
-            "task_contact_comment_id": F.when(
-                has_task,
-                F.min(F.when(F.col("comment_status") == F.lit(CONTACT_STATUS), F.col("comment_id"))).over(task),
+    marks = (
+        rows.where(F.col("deal_task_id").isNotNull())
+        .groupBy("deal_task_id")
+        .agg(
+            F.min("comment_id").alias("task_first_comment_id"),
+            F.min(F.when(F.col("comment_status") == F.lit(CONTACT_STATUS), F.col("comment_id"))).alias(
+                "task_contact_comment_id"
             ),
-        }
+        )
+        .withColumnRenamed("deal_task_id", "mark_task_id")
     )
+    return rows.join(marks, F.col("deal_task_id") == F.col("mark_task_id"), "left").drop("mark_task_id")
 
 
 def first_activity_hours():
@@ -104,20 +107,29 @@ def with_time_doing(rows: DataFrame) -> DataFrame:
     """Add ``time_doing_task``: hand-off hours on a task step's last row, else close hours.
 
     Rows are grouped by (lead, deal, task step); the group's last row is the
-    one with the highest task id and then comment id.  There, a ``transfer`` or
+    one with the highest task id and then comment id, found by a map-side
+    reduced maximum joined back on (deal, step).  There, a ``transfer`` or
     ``expired`` task gets the hours to its last update, which beats a win or
     lose on the same row; elsewhere a win or lose comment gets the hours from
     the task's creation to the comment.
     """
-    step = Window.partitionBy("lead_id", "deal_id", "task_id").orderBy(
-        F.col("deal_task_id").desc_nulls_last(), F.col("comment_id").desc_nulls_last()
+    last = (
+        rows.where(F.col("task_id").isNotNull())
+        .groupBy("deal_id", "task_id")
+        .agg(F.max(F.struct("deal_task_id", "comment_id")).alias("step_last"))
+        .withColumnsRenamed({"deal_id": "step_deal_id", "task_id": "step_task_id"})
+    )
+    marked = rows.join(
+        last, (F.col("deal_id") == F.col("step_deal_id")) & (F.col("task_id") == F.col("step_task_id")), "left"
+    )
+    is_last = F.col("deal_task_id").eqNullSafe(F.col("step_last.deal_task_id")) & F.col("comment_id").eqNullSafe(
+        F.col("step_last.comment_id")
     )
-    is_last = F.row_number().over(step) == 1
     handoff = is_last & F.col("task_status").isin(list(HANDOFF_STATUSES))
     value = F.when(handoff, hours_between("task_created_at", "task_updated_at")).when(
         _is_close(), hours_between("task_created_at", "comment_created_at")
     )
-    return rows.withColumn("time_doing_task", value)
+    return marked.withColumn("time_doing_task", value).drop("step_deal_id", "step_task_id", "step_last")
 
 
 def task_time_doing(rows: DataFrame) -> DataFrame:
@@ -137,14 +149,10 @@ def recent_task_flag(rows: DataFrame, last_rows: DataFrame) -> DataFrame:
 
 
 def latest_tasks(task: DataFrame) -> DataFrame:
-    """Each deal's highest-id task (tasks with a NULL ``deal_id`` excluded)."""
-    w = Window.partitionBy("deal_id")
-    return (
-        task.where(F.col("deal_id").isNotNull())
-        .withColumn("_latest", F.max("id").over(w))
-        .where(F.col("id") == F.col("_latest"))
-        .drop("_latest")
-    )
+    """Each deal's highest-id task (tasks with a NULL ``deal_id`` excluded), from a map-side reduced maximum."""
+    with_deal = task.where(F.col("deal_id").isNotNull())
+    latest = with_deal.groupBy("deal_id").agg(F.max("id").alias("_latest")).select("_latest")
+    return with_deal.join(latest, F.col("id") == F.col("_latest"), "left_semi")
 
 
 def is_open_task():

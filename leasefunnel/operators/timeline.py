@@ -6,10 +6,9 @@ NULLs to the right.  A comment attaches to the row of its own task; a comment
 with no task attaches only to a deal that has no task.  Activity order within
 a deal is task id, then comment id; "first" and "last" always refer to it.
 
-For scale the rows of deals and the rows of deal-less leads are built apart:
-every deal-level row is produced by joins keyed on ``deal_id``, so the metric
-windows and aggregates downstream reuse that partitioning, and the many
-deal-less leads (all with a NULL ``deal_id``) never pile up in one partition.
+For scale the rows of deals and the rows of deal-less leads are built apart,
+so the many deal-less leads (all with a NULL ``deal_id``) never pile up in one
+partition, and every join has a unique key on its parent side.
 """
 
 from __future__ import annotations
@@ -79,10 +78,12 @@ def lead_columns(lead: DataFrame) -> DataFrame:
 def deal_activity(lead: DataFrame, deal: DataFrame, task: DataFrame, comment: DataFrame) -> DataFrame:
     """Activity rows of every deal whose lead exists, with lead, deal, task and comment columns.
 
-    Deals are joined to their lead first (deals are far fewer than tasks and
-    comments), then tasks and comments are joined on ``deal_id``.  Tasks and
-    comments with a NULL ``deal_id`` cannot match and drop out of the plain
-    equi-joins; a task-less comment matches only the task-less row of its deal.
+    Children are joined to their parents with inner joins, the many side
+    streamed and the parent side unique, so adaptive execution can split a
+    parent that holds very many children.  Parents without children come from
+    anti-joins against the children's distinct keys, which are reduced on the
+    map side first.  Tasks and comments with a NULL ``deal_id`` match nothing;
+    a task-less comment matches only the task-less row of its deal.
     """
     leads = lead_columns(lead)
     deals = _project(deal, DEAL_COLUMNS).join(leads, F.col("deal_lead_id") == F.col("lead_id"), "inner").drop(
@@ -91,14 +92,23 @@ def deal_activity(lead: DataFrame, deal: DataFrame, task: DataFrame, comment: Da
     tasks = _project(task, TASK_COLUMNS).where(F.col("task_deal_id").isNotNull())
     comments = _project(comment, COMMENT_COLUMNS).where(F.col("comment_deal_id").isNotNull())
 
-    with_tasks = deals.join(tasks, F.col("deal_id") == F.col("task_deal_id"), "left").drop("task_deal_id")
-    rows = with_tasks.join(
-        comments,
-        (F.col("deal_id") == F.col("comment_deal_id"))
-        & F.col("deal_task_id").eqNullSafe(F.col("comment_task_id")),
-        "left",
+    with_task = tasks.join(deals, F.col("task_deal_id") == F.col("deal_id"), "inner").drop("task_deal_id")
+    task_deals = tasks.select(F.col("task_deal_id").alias("td_id")).distinct()
+    no_task = deals.join(task_deals, F.col("deal_id") == F.col("td_id"), "left_anti")
+    task_rows = with_task.unionByName(with_null_columns(no_task, with_task))
+
+    commented = comments.join(
+        task_rows,
+        (F.col("comment_deal_id") == F.col("deal_id")) & F.col("comment_task_id").eqNullSafe(F.col("deal_task_id")),
+        "inner",
+    ).drop("comment_deal_id", "comment_task_id")
+    comment_keys = comments.select(F.col("comment_deal_id").alias("ck_deal"), F.col("comment_task_id").alias("ck_task")).distinct()
+    uncommented = task_rows.join(
+        comment_keys,
+        (F.col("deal_id") == F.col("ck_deal")) & F.col("deal_task_id").eqNullSafe(F.col("ck_task")),
+        "left_anti",
     )
-    return rows.drop("comment_deal_id", "comment_task_id")
+    return commented.unionByName(with_null_columns(uncommented, commented))
 
 
 def leads_without_deal(lead: DataFrame, deal: DataFrame) -> DataFrame:
