@@ -6,11 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that keep the activity plans to one shuffle per source table:
-# joins keyed on (deal_id, task id) reuse the deal_id partitioning instead of
-# reshuffling, and adaptive execution sizes partitions, broadcasts small
-# dimension tables once their measured size is known, and splits skewed
-# partitions of joins.
+# Settings the jobs rely on: adaptive execution sizes shuffle partitions,
+# broadcasts small dimension tables once their measured size is known, and
+# splits skewed partitions of joins; joins keyed on (deal_id, task id) may
+# reuse an existing deal_id partitioning instead of shuffling again.
 JOB_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
