@@ -109,13 +109,17 @@ def test_catalog_create_truncate_recreate(spark, tmp_path):
 def test_jdbc_round_trip_on_embedded_derby(spark):
     url = "jdbc:derby:memory:leasefunnel_io_test;create=true"
     # Keyword table name and extreme ids, with a NULL key.
-    rows = [(-(2**62), "a", dt.datetime(2024, 1, 1, 0, 0, 0, 1)), (0, None, None), (2**62, "c", None)]
+    rows = [(-(2**63), "a", dt.datetime(2024, 1, 1, 0, 0, 0, 1)), (0, None, None), (2**63 - 1, "c", None), (7, "d", None), (None, "n", None)]
     df = spark.createDataFrame(rows, "id long, name string, created_at timestamp_ntz")
     df.limit(0).write.format("jdbc").options(url=url, dbtable='"group"').mode("overwrite").save()
     jdbc.overwrite_table(spark.createDataFrame([(5, "old", None)], df.schema), url, "group")
     jdbc.overwrite_table(df, url, "group")
-    back = sorted(tuple(r) for r in jdbc.read_table(spark, url, "group", num_partitions=4).collect())
-    assert back == sorted(tuple(r) for r in rows)
+
+    def key(r):
+        return (r[0] is None, r[0] or 0)
+
+    back = sorted((tuple(r) for r in jdbc.read_table(spark, url, "group", num_partitions=4).collect()), key=key)
+    assert back == sorted((tuple(r) for r in rows), key=key)
 
 
 def test_refresh_publishes_both_marts_together(spark, tiny, tmp_path):
