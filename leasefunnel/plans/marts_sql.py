@@ -170,3 +170,33 @@ SELECT row_number() OVER (ORDER BY lead_id NULLS LAST, deal_id NULLS LAST, deal_
                                    area_code NULLS LAST, province NULLS LAST) AS id, *
 FROM body
 """
+
+
+def _overflow(start: str, end: str) -> str:
+    us = f"(epoch_us({end}) - epoch_us({start}))"
+    mh = f"(sign({us}) * ((abs({us}) + 1800) // 3600))"
+    return f"count(*) FILTER (WHERE abs({mh}) >= 10000000000)"
+
+
+HOUR_OVERFLOW_COUNTS = f"""
+WITH {MART_ACTIVITY},
+firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY deal_task_id NULLS FIRST, comment_id NULLS FIRST) AS rn
+        FROM activity WHERE deal_id IS NOT NULL) WHERE rn = 1
+),
+closes AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY deal_task_id NULLS FIRST, comment_id NULLS FIRST) AS rn
+        FROM activity WHERE deal_id IS NOT NULL AND comment_status IN ('win', 'lose')) WHERE rn = 1
+),
+contacts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY deal_task_id NULLS FIRST, comment_id NULLS FIRST) AS rn
+        FROM activity WHERE deal_id IS NOT NULL AND comment_status = 'contacted') WHERE rn = 1
+)
+SELECT
+    (SELECT {_overflow('deal_created_at', 'comment_created_at')} FROM closes) AS deal_time_used,
+    (SELECT {_overflow('deal_created_at', 'comment_created_at')} FROM contacts) AS first_contacted_time_used,
+    (SELECT {_overflow('deal_created_at', "CASE WHEN comment_id IS NOT NULL THEN comment_created_at WHEN task_status = 'transfer' THEN task_updated_at END")} FROM firsts) AS time_first_activity
+"""
