@@ -2,8 +2,9 @@
 
 Each job reads a landing folder as a file stream with the table's declared
 schema, keeps its progress and any aggregation state in its checkpoint
-folder, and publishes its result table through ``foreachBatch`` or a file
-sink.  Stopping a job and starting it again from the same checkpoint neither
+folder, and publishes through a file sink or, for aggregations, appends the
+keys each micro-batch changed to an upsert log (update output mode), which
+the ``read_*`` functions reduce to the current table.  Stopping a job and starting it again from the same checkpoint neither
 repeats nor skips an input file.  ``available_now=True`` processes what has
 landed and stops; otherwise the job keeps running on ``trigger_interval``.
 """
@@ -20,7 +21,7 @@ from leasefunnel.operators.task_metrics import is_open_task
 from leasefunnel.schemas import SOURCE_SCHEMAS
 from leasefunnel.session import tune_session
 from leasefunnel.sources.snapshot import Snapshot
-from leasefunnel.streaming.keyed import KeyedTable
+from leasefunnel.streaming.keyed import UpsertLog
 
 CLOSE_STATUSES = ("win", "lose")
 CONTACT_STATUS = "contacted"
@@ -88,13 +89,14 @@ def daily_comment_counts_stream(
     """
     comments = read_landing(spark, landing_dir, "deal_comment", max_files_per_trigger)
     counts = comments.groupBy(F.to_date("created_at").alias("day"), "status").agg(F.count(F.lit(1)).alias("comments"))
-    table = KeyedTable(spark, table_root, "daily_comment_counts", ["day", "status"])
+    log = UpsertLog(spark, table_root, ["day", "status"])
+    writer = counts.writeStream.outputMode("update").foreachBatch(log.append)
+    return _start(writer, checkpoint_dir, available_now, trigger_interval)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.replace(batch, label=f"batch {batch_id}")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint_dir, available_now, trigger_interval)
+def read_daily_comment_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Current comment counts per (day, status)."""
+    return UpsertLog(spark, table_root, ["day", "status"]).read("day date, status string, comments long")
 
 
 # --- per-deal contact and close metrics -----------------------------------------------------------
@@ -173,13 +175,18 @@ def comment_stream_deal_metrics(
     tune_session(spark)
     comments = read_landing(spark, landing_dir, "deal_comment", max_files_per_trigger)
     state = deal_metric_state(attach_comments(comments, snapshot))
-    table = KeyedTable(spark, table_root, "deal_metrics", ["deal_id"])
+    log = UpsertLog(spark, table_root, ["deal_id"])
+    writer = state.writeStream.outputMode("update").foreachBatch(log.append)
+    return _start(writer, checkpoint_dir, available_now, trigger_interval)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.replace(deal_metrics_table(batch, snapshot), label=f"batch {batch_id}")
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint_dir, available_now, trigger_interval)
+def read_deal_metrics(spark: SparkSession, table_root: str, snapshot: Snapshot) -> DataFrame:
+    """Current per-deal metrics: every deal whose lead exists, NULL metrics where no comment counts yet."""
+    schema = (
+        "deal_id long, contact struct<deal_task_id:long,id:long,created_at:timestamp_ntz,deal_created_at:timestamp_ntz>, "
+        "close struct<deal_task_id:long,id:long,created_at:timestamp_ntz,deal_created_at:timestamp_ntz,status:string>"
+    )
+    return deal_metrics_table(UpsertLog(spark, table_root, ["deal_id"]).read(schema), snapshot)
 
 
 # --- open workload per team -----------------------------------------------------------------------
@@ -231,10 +238,14 @@ def task_stream_open_workload(
     tune_session(spark)
     tasks = read_landing(spark, task_landing_dir, "deal_task", max_files_per_trigger)
     state = latest_task_state(tasks)
-    table = KeyedTable(spark, table_root, "open_workload", ["group_id"])
+    log = UpsertLog(spark, table_root, ["deal_id"])
+    writer = state.writeStream.outputMode("update").foreachBatch(log.append)
+    return _start(writer, checkpoint_dir, available_now, trigger_interval)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.replace(open_workload_table(batch, snapshot), label=f"batch {batch_id}")
 
-    writer = state.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint_dir, available_now, trigger_interval)
+def read_open_workload(spark: SparkSession, table_root: str, snapshot: Snapshot) -> DataFrame:
+    """Current open latest tasks per team, from the newest latest task of every deal."""
+    schema = (
+        "deal_id long, latest struct<id:long,group_id:long,status:string,task_status:string,created_at:timestamp_ntz>"
+    )
+    return open_workload_table(UpsertLog(spark, table_root, ["deal_id"]).read(schema), snapshot)
