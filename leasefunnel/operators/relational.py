@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.ml.feature import Bucketizer
+
+from leasefunnel.session import settle
 
 
 def conform_schema(df: DataFrame, schema: T.StructType, dates_as_text: str = "yyyy-MM-dd") -> DataFrame:
@@ -39,43 +40,50 @@ def _sort_key(name: str, descending: bool = False):
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
 
 
-def surrogate_id(
-    df: DataFrame,
-    order: Sequence[str],
-    id_column: str = "id",
-    buckets: int | None = None,
-    relative_error: float = 0.001,
-) -> DataFrame:
-    """Number the rows of ``df`` 1..N in ``order`` (ascending, NULLs last), densely and without gaps.
+ROW_BITS = 33  # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits
+
 
-    The rows are cut into ranges of the first order column at approximate
-    quantiles (a binary-search bucketizer places each row), so each range is
-    numbered by its own window task.  The per-range row counts, one number per
-    range, give each range its starting offset.  Only the range boundaries and
-    counts reach the driver, and the numbering depends only on the row values,
-    never on partitioning.  The first order column must be numeric; NULLs form
-    the last range.  ``df`` is read three times, so pass stored rows.
+def ranged_positions(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Range-partition ``df`` on the full ``order`` (ascending, NULLs last) and tag each row's place.
+
+    Adds ``_pid`` (range number; ranges follow ``order``) and ``_local`` (0-based
+    position within the range).  Range bounds are sampled on all order keys
+    together, so even a first key that holds a third of the rows is split over
+    many ranges.  The result is written once under the shared checkpoint folder
+    so that every later read sees the same ranges.
     """
-    first = order[0]
-    n_buckets = buckets or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = sorted(set(df.where(F.col(first).isNotNull()).approxQuantile(first, probs, relative_error))) if probs else []
-    # The bucketizer needs at least one inner split, even for empty or single-valued input.
-    splits = [float("-inf"), *([float(b) for b in bounds] or [0.0]), float("inf")]
-    keyed = Bucketizer(splits=splits, inputCol="_first", outputCol="_bucket", handleInvalid="keep").transform(
-        # NULL becomes NaN, which the bucketizer keeps in a last range of its own.
-        df.withColumn("_first", F.coalesce(F.col(first).cast("double"), F.lit(float("nan"))))
-    ).drop("_first")
-    counts = sorted((int(r[0]), int(r[1])) for r in keyed.groupBy("_bucket").count().collect())
+    n = partitions or max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    keys = [_sort_key(c) for c in order]
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    mid = F.monotonically_increasing_id()
+    tagged = ranged.withColumns(
+        {"_pid": F.shiftright(mid, ROW_BITS), "_local": mid.bitwiseAND(F.lit((1 << ROW_BITS) - 1))}
+    )
+    return settle(tagged)
+
+
+def range_offsets(positions: DataFrame) -> DataFrame:
+    """Rows before each range: one row per range (a bounded table), computed from per-range counts."""
+    counts = sorted((int(r[0]), int(r[1])) for r in positions.groupBy("_pid").count().collect())
     offsets, running = [], 0
-    for bucket, n in counts:
-        offsets.append((float(bucket), running))
+    for pid, n in counts:
+        offsets.append((pid, running))
         running += n
-    offset_rows = df.sparkSession.createDataFrame(offsets or [(0.0, 0)], "_bucket double, _offset long")
-    within = Window.partitionBy("_bucket").orderBy(*[_sort_key(c) for c in order])
-    numbered = keyed.withColumn("_rn", F.row_number().over(within))
-    # One offset per range: a bounded broadcast.
-    out = numbered.join(F.broadcast(offset_rows), "_bucket").withColumn(
-        id_column, (F.col("_offset") + F.col("_rn")).cast("long")
+    return positions.sparkSession.createDataFrame(offsets or [(0, 0)], "_pid long, _offset long")
+
+
+def surrogate_id(df: DataFrame, order: Sequence[str], id_column: str = "id", partitions: int | None = None) -> DataFrame:
+    """Number the rows of ``df`` 1..N in ``order`` (ascending, NULLs last), densely and without gaps.
+
+    Rows are range-partitioned on the whole order and sorted within each range;
+    a row's number is its position in the range plus the rows of all earlier
+    ranges.  Only one count per range reaches the driver, no window or task
+    ever holds more than one range, and the numbering depends only on the row
+    values, never on the input's partitioning.  Rows tied on every order key
+    may swap numbers.
+    """
+    positions = ranged_positions(df, order, partitions)
+    numbered = positions.join(F.broadcast(range_offsets(positions)), "_pid").withColumn(
+        id_column, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("long")
     )
-    return out.drop("_bucket", "_rn", "_offset")
+    return numbered.drop("_pid", "_local", "_offset")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from leasefunnel.functions import hours_between, recode_column
 from leasefunnel.functions.scalar import HOURS_LIMIT
 from leasefunnel.operators.location import LEAD_CODE_COLUMNS
+from leasefunnel.operators.relational import ranged_positions
 from leasefunnel.schemas import SOURCE_SCHEMAS, stored_name
 from leasefunnel.session import checkpoint_root, tune_session
 from leasefunnel.sources.snapshot import Snapshot, load_snapshot
@@ -173,15 +174,46 @@ def duration_outliers(s: Snapshot) -> DataFrame:
 
 
 def late_comment_audit(s: Snapshot) -> DataFrame:
-    w = Window.partitionBy("deal_task_id").orderBy("id")
-    prev = s.deal_comment.where(F.col("deal_task_id").isNotNull()).select(
-        F.col("id").alias("comment_id"),
+    """Comments dated strictly before the comment just before them, in id order on the same task.
+
+    Comments are range-partitioned on (task, id), so a task with very many
+    comments spreads over several ranges.  Each range finds predecessors
+    within itself; the first row of a range takes the last row of the nearest
+    earlier non-empty range, from a table with one row per range.
+    """
+    spark = s.deal_comment.sparkSession
+    comments = s.deal_comment.where(F.col("deal_task_id").isNotNull()).select(
+        F.col("id").alias("comment_id"), "deal_task_id", "created_at"
+    )
+    pos = ranged_positions(comments, ["deal_task_id", "comment_id"])
+    w = Window.partitionBy("_pid").orderBy("_local")
+    within = pos.select(
+        "*",
+        F.lag("deal_task_id").over(w).alias("_prev_task"),
+        F.lag("comment_id").over(w).alias("_prev_id"),
+        F.lag("created_at").over(w).alias("_prev_at"),
+    )
+    lasts = sorted(
+        (r["_pid"], r["last"])
+        for r in pos.groupBy("_pid")
+        .agg(F.max_by(F.struct("deal_task_id", "comment_id", "created_at"), "_local").alias("last"))
+        .collect()
+    )
+    carried = [(lasts[i][0], *lasts[i - 1][1]) for i in range(1, len(lasts))]
+    boundary = spark.createDataFrame(
+        carried, "_bpid long, _b_task long, _b_id long, _b_at timestamp_ntz"
+    )
+    joined = within.join(F.broadcast(boundary), (F.col("_pid") == F.col("_bpid")) & (F.col("_local") == 0), "left")
+    prev_task = F.coalesce(F.col("_prev_task"), F.col("_b_task"))
+    return joined.where(
+        (prev_task == F.col("deal_task_id")) & (F.col("created_at") < F.coalesce(F.col("_prev_at"), F.col("_b_at")))
+    ).select(
+        "comment_id",
         "deal_task_id",
         "created_at",
-        F.lag("id").over(w).alias("prev_comment_id"),
-        F.lag("created_at").over(w).alias("prev_created_at"),
+        F.coalesce(F.col("_prev_id"), F.col("_b_id")).alias("prev_comment_id"),
+        F.coalesce(F.col("_prev_at"), F.col("_b_at")).alias("prev_created_at"),
     )
-    return prev.where(F.col("created_at") < F.col("prev_created_at"))
 
 
 DUPLICATE_FIELDS = ("deal_id", "deal_task_id", "user_id", "text", "status", "loi_reference", "created_at")

@@ -36,7 +36,7 @@ def test_surrogate_id_is_dense_for_any_partitioning(spark):
     rows = [(i % 7 if i % 5 else None, i) for i in range(500)] + [(3, 10_000)] * 3
     df = spark.createDataFrame(rows, "k long, v long")
     for parts in (1, 5, 13):
-        numbered = surrogate_id(df.repartition(parts), ["k", "v"], buckets=4).collect()
+        numbered = surrogate_id(df.repartition(parts), ["k", "v"], partitions=4).collect()
         ids = sorted(r["id"] for r in numbered)
         assert ids == list(range(1, len(rows) + 1))
         by_id = [(r["k"], r["v"]) for r in sorted(numbered, key=lambda r: r["id"])]
@@ -44,6 +44,20 @@ def test_surrogate_id_is_dense_for_any_partitioning(spark):
         assert by_id == expected
 
 
+def test_surrogate_id_splits_a_hot_first_key(spark):
+    from leasefunnel.operators.relational import ranged_positions
+
+    # A third of the rows share one first key.
+    rows = [(1, i) for i in range(3000)] + [(i % 50 + 2, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    positions = ranged_positions(df, ["k", "v"], partitions=8)
+    assert positions.where("k = 1").select("_pid").distinct().count() > 1
+    numbered = surrogate_id(df, ["k", "v"], partitions=8)
+    by_id = [(r["k"], r["v"]) for r in numbered.orderBy("id").collect()]
+    assert by_id == sorted(rows)
+    assert [r["id"] for r in numbered.orderBy("id").select("id").collect()] == list(range(1, len(rows) + 1))
+
+
 def test_snapshot_rejects_missing_column(spark):
     df = spark.createDataFrame([(1, 2)], "id long, lead_id long")
     with pytest.raises(MissingColumnError):

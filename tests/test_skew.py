@@ -41,3 +41,9 @@ def test_lead_insight_on_hot_task(spark, skewed):
 def test_user_performance_on_hot_task(spark, skewed):
     df = marts.run_user_performance(spark, skewed)
     assert_matches_sql(df.drop("id"), marts_sql.USER_PERFORMANCE_MART, skewed)
+
+
+def test_late_comments_on_hot_task(spark, skewed):
+    from leasefunnel.plans import audits, audits_sql
+
+    assert_matches_sql(audits.run_late_comment_audit(spark, skewed), audits_sql.LATE_COMMENTS, skewed)
