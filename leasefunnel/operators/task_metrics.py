@@ -67,10 +67,6 @@ def is_task_first_row():
     return F.col("deal_task_id").isNotNull() & F.col("comment_id").eqNullSafe(F.col("task_first_comment_id"))
 
 
-def is_task_contact_row():
-    return F.col("comment_id").isNotNull() & (F.col("comment_id") == F.col("task_contact_comment_id"))
-
-
 def task_time_to_first_activity(rows: DataFrame) -> DataFrame:
     """One row per task: hours to its first comment, or to its transfer when it has none."""
     marked = with_task_marks(rows)

@@ -64,9 +64,6 @@ COMMENT_COLUMNS = {
     "comment_created_at": "created_at",
 }
 
-ACTIVITY_ORDER = ("deal_task_id", "comment_id")
-
-
 def _project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select([F.col(src).alias(dst) for dst, src in mapping.items()])
 
