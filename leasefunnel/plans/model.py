@@ -81,3 +81,19 @@ def run_deal_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_holdout(load_snapshot(tune_session(spark), source_dir))
     log.info("deal outcome model holdout AUC %.4f", holdout_auc(scored))
     return scored
+
+
+def outcome_model_quality(scored: DataFrame) -> DataFrame:
+    """One row: scored deals, holdout AUC, mean predicted win probability and observed win rate."""
+    auc = holdout_auc(scored)
+    return scored.agg(
+        F.count(F.lit(1)).alias("scored_deals"),
+        F.lit(auc).alias("holdout_auc"),
+        F.avg("win_probability").alias("mean_win_probability"),
+        F.avg("label").alias("win_rate"),
+    )
+
+
+def run_deal_outcome_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout quality of the deal outcome model: AUC and calibration over the scored deals."""
+    return outcome_model_quality(score_holdout(load_snapshot(tune_session(spark), source_dir)))

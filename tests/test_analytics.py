@@ -112,3 +112,9 @@ def test_outcome_model_trains_outside_holdout_only(spark, data_root):
     labelled = model.labelled_deals(load_snapshot(spark, source)).where(F.col("deal_id") % 5 == 0).count()
     assert scored.count() == labelled
     assert model.holdout_auc(scored) >= 0.55
+
+
+def test_outcome_quality_report(spark, data_root):
+    row = model.run_deal_outcome_quality(spark, f"{data_root}/sf0.1").first()
+    assert row["scored_deals"] >= 1000 and row["holdout_auc"] >= 0.60
+    assert abs(row["mean_win_probability"] - row["win_rate"]) <= 0.05
