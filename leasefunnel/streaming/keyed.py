@@ -1,59 +1,16 @@
-"""A keyed result table with all-or-nothing versions, written from ``foreachBatch``.
+"""Keyed result tables kept as append-only logs of per-batch updates.
 
-Each micro-batch publishes a new version of the table; readers always see the
-newest committed version in full.  A micro-batch that is replayed after a
-failure publishes the same content again, so replays are harmless.
+Streaming aggregations in update mode and incremental merges append only the
+keys they changed; readers reduce the log to the newest row per key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-from leasefunnel.sources.publish import MartStore
-
-
-class KeyedTable:
-    """Versioned table of rows identified by ``key`` columns."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str, key: Sequence[str]):
-        self.store = MartStore(spark, root)
-        self.name = name
-        self.key = list(key)
-
-    def exists(self) -> bool:
-        return self.store.current_version() is not None
-
-    def read(self) -> DataFrame:
-        return self.store.read(self.name)
-
-    def replace(self, rows: DataFrame, label: str = "") -> int:
-        """Publish ``rows`` as the table's whole new content."""
-        return self.store.publish({self.name: rows}, label)
-
-    def upsert(self, rows: DataFrame, label: str = "", delete_keys: DataFrame | None = None) -> int:
-        """Insert new keys and replace the rows of existing keys with ``rows``.
-
-        ``delete_keys`` (same key columns) removes further keys; NULL key
-        values match NULL.  The result is materialised before it is published,
-        since it is computed from the table's current version.
-        """
-        if not self.exists():
-            return self.replace(rows, label)
-        current = self.read()
-        drop = rows.select(*self.key)
-        if delete_keys is not None:
-            drop = drop.unionByName(delete_keys.select(*self.key))
-        drop = drop.distinct().select(*[F.col(k).alias(f"_k_{k}") for k in self.key])
-        cond = None
-        for k in self.key:
-            c = F.col(k).eqNullSafe(F.col(f"_k_{k}"))
-            cond = c if cond is None else cond & c
-        kept = current.join(drop, cond, "left_anti")
-        return self.replace(kept.unionByName(rows.select(*current.columns)), label)
 
 
 class UpsertLog:
@@ -72,6 +29,13 @@ class UpsertLog:
         self.path = f"{root.rstrip('/')}/_log"
         self.key = list(key)
 
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return False
+        return True
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self.path}/{self.BATCH}={batch_id}")
 
