@@ -264,6 +264,26 @@ def staff_response_times(s: Snapshot) -> DataFrame:
     )
 
 
+def mall_funnel_by_region(s: Snapshot) -> DataFrame:
+    """Funnel per region and type of the requested mall: leads, deals, contacted, won and lost deals.
+
+    Every (lead, deal) pair counts under the mall of its location (NULL region
+    or type is a group of its own); a lead counts once per group it reaches.
+    """
+    located = loc.lead_location(s.lead, s.deal, s.area, s.area_deal, s.mall).select(
+        "lead_id", "deal_id", "mall_region", "mall_type"
+    )
+    outcomes = deal_outcomes(s).select(F.col("deal_id").alias("o_deal_id"), "close_status", "contacted")
+    rows = located.join(outcomes, F.col("deal_id") == F.col("o_deal_id"), "left")
+    return rows.groupBy("mall_region", "mall_type").agg(
+        F.count_distinct("lead_id").alias("leads"),
+        F.count("deal_id").alias("deals"),
+        _count_if(F.coalesce(F.col("contacted"), F.lit(False))).alias("contacted_deals"),
+        _count_if(F.col("close_status") == "win").alias("won_deals"),
+        _count_if(F.col("close_status") == "lose").alias("lost_deals"),
+    )
+
+
 def _job(report):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
         return report(_snapshot(spark, source_dir))
@@ -288,3 +308,4 @@ run_kpi_gauges = _job(kpi_gauges)
 run_loi_status_by_state = _job(loi_status_by_state)
 run_area_demand_by_mall = _job(area_demand_by_mall)
 run_staff_response_times = _job(staff_response_times)
+run_mall_funnel_by_region = _job(mall_funnel_by_region)

@@ -193,3 +193,26 @@ SELECT loc.province, l.category, count(*) AS pairs, count(DISTINCT loc.lead_id)
 FROM loc JOIN crm_lead l ON l.id = loc.lead_id
 GROUP BY loc.province, l.category
 """
+
+MALL_FUNNEL_PER_REGION = f"""
+WITH {DEAL_OUTCOMES},
+pairs AS (SELECT l.id AS lead_id, d.id AS deal_id FROM crm_lead l LEFT JOIN crm_deal d ON d.lead_id = l.id),
+candidates AS (
+    SELECT p.lead_id, p.deal_id, a.id AS area_id
+    FROM pairs p JOIN crm_area a ON a.lead_id = p.lead_id LEFT JOIN crm_area_deal ad ON ad.area_id = a.id
+    WHERE (p.deal_id IS NOT NULL AND ad.deal_id = p.deal_id) OR (p.deal_id IS NULL AND ad.deal_id IS NULL)
+),
+chosen AS (SELECT lead_id, deal_id, max(area_id) AS area_id FROM candidates GROUP BY lead_id, deal_id),
+located AS (
+    SELECT p.lead_id, p.deal_id, m.region AS mall_region, m.type AS mall_type
+    FROM pairs p
+    LEFT JOIN chosen c ON c.lead_id = p.lead_id AND c.deal_id IS NOT DISTINCT FROM p.deal_id
+    LEFT JOIN crm_area a ON a.id = c.area_id LEFT JOIN crm_mall m ON m.id = a.mall_id
+)
+SELECT x.mall_region, x.mall_type, count(DISTINCT x.lead_id) AS leads, count(x.deal_id) AS deals,
+       count(*) FILTER (WHERE o.contacted) AS contacted_deals,
+       count(*) FILTER (WHERE o.close_status = 'win') AS won_deals,
+       count(*) FILTER (WHERE o.close_status = 'lose') AS lost_deals
+FROM located x LEFT JOIN outcomes o ON o.deal_id = x.deal_id
+GROUP BY x.mall_region, x.mall_type
+"""

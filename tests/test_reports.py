@@ -23,6 +23,7 @@ CASES = [
     (jobs.run_loi_status_by_state, sql.LOI_STATUS_PER_STATE),
     (jobs.run_area_demand_by_mall, sql.AREA_DEMAND_PER_MALL),
     (jobs.run_staff_response_times, sql.STAFF_RESPONSE_TIMES),
+    (jobs.run_mall_funnel_by_region, sql.MALL_FUNNEL_PER_REGION),
 ]
 
 
