@@ -86,15 +86,16 @@ def count_tokens(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
         for batch in batches:
-            for start in range(0, batch.num_rows, 128):
-                part = batch.slice(start, 128)
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
                 texts = [(text or "").split() for text in part.column("text").to_pylist()]
-                new = set().union(*texts) - known.keys()
+                words = set().union(*texts)
+                new = [w for w in words if w not in known]
                 if len(known) + len(new) > KNOWN_WORDS:
-                    known, new = {}, set().union(*texts)
+                    known, new = {}, words
                 marked = terminal_counts((WORD_START + w for w in new), trie.value, byte_score)
                 known.update((w[1:], n) for w, n in marked.items())
-                tokens = [sum(map(known.__getitem__, words)) for words in texts]
+                tokens = [sum(map(known.__getitem__, text)) for text in texts]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array(tokens, pa.int64())], ["doc_id", "n_words", "n_tokens"]
                 )
