@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasefunnel.session import settle
+from leasefunnel.llm.ordering import settle_compactly
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     node to itself and repeated links change nothing.
     """
     a, b = links.columns
-    links = settle(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct())
+    links = settle_compactly(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct())
     seen = None
     while True:
-        links = settle(_small_star(_large_star(links)))
+        links = settle_compactly(_small_star(_large_star(links)))
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             break

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasefunnel.llm.ordering import document_key, packed
-from leasefunnel.session import settle
+from leasefunnel.llm.ordering import document_key, packed, settle_compactly
 
 WINDOW = 13
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -57,13 +56,13 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
         "item_id", ascii_lower_words(F.col("text")).alias("item_words"), _folded_words(F.col("text")).alias("folded")
     )
     items = items.where(F.size("item_words") > 0).withColumn("gram_length", _gram_length(F.size("item_words")))
-    return settle(items.withColumn("item_key", F.xxhash64("item_id", "item_words")).dropDuplicates(["item_key"]))
+    return settle_compactly(items.withColumn("item_key", F.xxhash64("item_id", "item_words")).dropDuplicates(["item_key"]))
 
 
 def _alignments(rows: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct (document, item, shift) for which one gram of the document equals one of the item."""
     lengths = sorted(r[0] for r in items.select("gram_length").distinct().collect())  # at most 1 to 7
-    words = rows.select("doc_key", _folded_words(F.col("row.text")).alias("words"))
+    words = rows.select("doc_key", _folded_words(F.col("text")).alias("words"))
     grams, chunks = [], []
     for n in lengths:
         places = F.posexplode(_grams(F.col("folded"), n, 1)).alias("item_at", "gram")
@@ -74,26 +73,26 @@ def _alignments(rows: DataFrame, items: DataFrame) -> DataFrame:
     known = grams[0]
     for more in grams[1:]:
         known = known.union(more)
-    known = settle(known)
+    known = settle_compactly(known)
     known = F.broadcast(known) if known.count() <= BROADCAST_GRAMS else known
     looked_up = words.select("doc_key", F.inline_outer(chunks[0] if len(chunks) == 1 else F.concat(*chunks)))
     hits = looked_up.join(known, ["length", "gram"])
     return hits.select("doc_key", "item_key", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Mark what each row of ``docs`` (``doc_id``, ``text`` and any others) shares with ``benchmark``.
 
-    Adds ``n_words``, ``n_hit`` (words inside any occurrence of a benchmark window), ``n_items`` and ``item_ids``
+    Returns ``columns`` of ``docs`` (all if None) with ``n_words``, ``n_hit`` (words inside any occurrence of a benchmark window), ``n_items`` and ``item_ids``
     (items with such windows, sorted as text), and ``contaminated``: at least one word is hit, and at least 5% are.
     An item shorter than 13 words is one window; an item or document without words matches nothing.  Equal rows
     get equal results.  Columns of ``docs`` with a result's name are replaced.
     """
-    rows = packed(docs, RESULTS).withColumn("doc_key", document_key(F.col("row.doc_id"), F.col("row.text")))
+    rows = packed(docs, RESULTS, columns).withColumn("doc_key", document_key(F.col("doc_id"), F.col("text")))
     items = _benchmark_items(benchmark)
-    aligned = settle(_alignments(rows, items))
-    suspects = rows.join(aligned.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    words = suspects.select("doc_key", ascii_lower_words(F.col("row.text")).alias("words"))
+    aligned = settle_compactly(_alignments(rows, items))
+    suspects = rows.select("doc_key", "text").join(aligned.select("doc_key").distinct(), "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    words = suspects.select("doc_key", ascii_lower_words(F.col("text")).alias("words"))
     pairs = words.join(aligned, "doc_key").join(items.select("item_key", "item_id", "item_words"), "item_key")
     width = F.least(F.size("item_words"), F.lit(WINDOW))
     first = F.greatest(F.lit(0), -F.col("shift"))
@@ -110,7 +109,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("n_hit"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
     )
-    counted = rows.withColumn("n_words", F.coalesce(F.regexp_count(F.col("row.text"), F.lit(WORD.replace("\\x60", "\\x40\\x5B-\\x60"))), F.lit(0)))
+    counted = rows.withColumn(
+        "n_words", F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD.replace("\\x60", "\\x40\\x5B-\\x60"))), F.lit(0))
+    ).drop("doc_id", "text")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return counted.join(found, "doc_key", "left").select(
@@ -125,13 +126,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated by ``benchmark``, with their own columns."""
-    marked = find_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark)
+    marked = find_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, columns=["row"])
     return marked.where("NOT contaminated").select(*[F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every row of the table ``documents``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    marked = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    marked = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), columns=["doc_id"])
     digest = F.sha2(F.array_join("item_ids", ","), 256)
     return marked.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), "contaminated")

@@ -70,19 +70,21 @@ def _without(text: Column, spans: Column) -> Column:
     return F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(text, a + 1, b - a)), "")
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Add to every row of ``docs`` (``doc_id``, ``text`` and any others) what is left of its text.
+def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS, columns: list[str] | None = None) -> DataFrame:
+    """Return ``columns`` (all if None) of every row of ``docs`` with what is left of its text.
+
+    ``docs`` has ``doc_id``, ``text`` and any other columns.
 
     ``removed`` lists the passages taken out, with their offsets in ``text`` and words; ``clean_text`` is the rest.
     A copy of an earlier document becomes empty.  A NULL text stays NULL.  Rows equal in id and text are one
     document.  Columns of ``docs`` with a result's name are replaced.
     """
-    rows = packed(docs, RESULTS).withColumn("doc_key", document_key(F.col("row.doc_id"), F.col("row.text")))
+    rows = packed(docs, RESULTS, columns).withColumn("doc_key", document_key(F.col("doc_id"), F.col("text")))
     spans = repeated_passages(docs, least_words).groupBy("doc_key").agg(
         F.array_sort(F.collect_list(F.struct("start", "stop", "n_words"))).alias("removed")
     )
-    text = F.col("row.text")
-    return rows.join(spans, "doc_key", "left").select(
+    text = F.col("text")
+    return rows.drop("doc_id").join(spans, "doc_key", "left").select(
         "row.*",
         F.coalesce("removed", F.array().cast("array<struct<start:int,stop:int,n_words:bigint>>")).alias("removed"),
         F.when(F.col("removed").isNull(), text).otherwise(_without(text, F.col("removed"))).alias("clean_text"),
@@ -91,5 +93,5 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS)
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """Passages removed from every row of the table ``documents``, and the text that is left."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return remove_repeated_passages(docs).select("doc_id", "removed", "clean_text")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return remove_repeated_passages(docs, columns=["doc_id"]).select("doc_id", "removed", "clean_text")

@@ -55,21 +55,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget:
     )
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float = BUDGET, seed: int = 17, columns: list[str] | None = None) -> DataFrame:
     """How often the mix takes each document of ``docs`` (``doc_id``, ``text``, ``source`` and any others).
 
-    Adds ``size`` (words), ``source_size`` and ``target`` of the source, ``times`` (0 to 2), ``taken``
+    Returns ``columns`` of ``docs`` (all if None) with ``size`` (words), ``source_size`` and ``target`` of the source, ``times`` (0 to 2), ``taken``
     (``times`` x ``size``) and ``finish``, the virtual finish time of the first copy.  Whole documents are taken,
     and the last one of a source only if at least half of it fits, so a source misses its target by half a
     document at most.  Rows without text have size 0.  A NULL source is a source.  Equal rows share one place in
     the order and are counted one after the other.  Columns of ``docs`` with a result's name are replaced.
     """
-    rows = packed(docs, RESULTS)
-    text = F.col("row.text")
-    source = F.col("row.source").cast("string")
+    source = F.col("source_name").cast("string")
     # A prefix keeps the NULL source apart from a source of any name while its key can be joined.
     key = F.coalesce(F.concat(F.lit("="), source), F.lit("-"))
-    placed = shuffled(rows, key, [F.col("row.doc_id"), F.xxhash64(text)], word_count(text), seed)
+    rows = packed(docs, RESULTS, columns, source_name="source")
+    identity = [F.col("doc_id"), F.xxhash64("text")]
+    placed = shuffled(rows, key, identity, word_count(F.col("text")), seed).drop("doc_id", "text", "source_name")
     totals = block_totals(placed)
     sizes = totals.groupBy("group_key").agg(F.sum("block_size").alias("source_size")).select(
         F.when(F.col("group_key") != "-", F.expr("substr(group_key, 2)")).alias("source_key"), "source_size"
@@ -94,13 +94,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     The sort is a range partitioning over all sources, so every stretch of the output has the target proportions.
     """
     names = [F.col(f"row.`{c}`") for c in docs.columns]
-    mixed = mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("row")))
+    mixed = mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), columns=["row"])
     copies = mixed.where("times > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("times") - 1)))
     served = F.col("finish") + F.try_divide(F.col("turn") * F.col("source_size"), F.col("target"))
-    return copies.withColumn("served", served).orderBy("served", "doc_id").select(*names)
+    return copies.withColumn("served", served).orderBy("served").select(*names)
 
 
 def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes from every document of the table ``documents``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "times", "finish")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return mix_sources(docs, columns=["doc_id"]).select("doc_id", "size", "source_size", "target", "taken", "times", "finish")

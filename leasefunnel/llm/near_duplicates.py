@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leasefunnel.llm.components import connected_components
-from leasefunnel.llm.ordering import document_key
+from leasefunnel.llm.ordering import document_key, settle_compactly
 from leasefunnel.session import settle
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
@@ -155,7 +155,7 @@ def duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similar_p
         F.col("doc_id").cast("long").alias("doc_id"), document_key(F.col("doc_id"), F.col("text")).alias("doc_key"), F.col("text").cast("binary").alias("text")
     )
     sketched = settle(texts.mapInArrow(_sketches(words_each), SKETCH_SCHEMA))
-    nodes = settle(
+    nodes = settle_compactly(
         sketched.where("n_shingles > 0")
         .groupBy("node")
         .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("minima").alias("minima"))

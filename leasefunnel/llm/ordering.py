@@ -10,19 +10,25 @@ from leasefunnel.session import settle
 BLOCK_BITS = 10
 
 
+def settle_compactly(df: DataFrame) -> DataFrame:
+    """As ``settle``, in at most one file per core: for tables far smaller than what they are computed from."""
+    return settle(df.coalesce(df.sparkSession.sparkContext.defaultParallelism))
+
+
 def document_key(doc_id: Column, text: Column) -> Column:
     """One number for a document's id and text, to join on; rows equal in both share it."""
     return F.xxhash64(doc_id, text)
 
 
-def packed(docs: DataFrame, results: list[str]) -> DataFrame:
-    """Wrap each row into one struct column ``row``, so that no extra column can clash with working columns.
+def packed(docs: DataFrame, results: list[str], columns: list[str] | None = None, **also: str) -> DataFrame:
+    """Wrap each row's ``columns`` (all if None) into one struct ``row``, beside ``doc_id``, ``text`` and ``also``.
 
-    Input columns named like one of ``results`` are left out: the results replace them.
+    No extra column can then clash with working columns.  Columns named like one of ``results`` are left out of
+    ``row``: the results replace them.
     """
     taken = {name.lower() for name in results}
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken]
-    return docs.select(F.struct(*kept).alias("row"))
+    kept = [F.col(f"`{c}`") for c in (docs.columns if columns is None else columns) if c.lower() not in taken]
+    return docs.select(F.struct(*kept).alias("row"), "doc_id", "text", *[F.col(c).alias(name) for name, c in also.items()])
 
 
 def shuffled(rows: DataFrame, group: Column, identity: list[Column], size: Column, seed: int) -> DataFrame:
@@ -38,7 +44,7 @@ def shuffled(rows: DataFrame, group: Column, identity: list[Column], size: Colum
 
 def block_totals(placed: DataFrame) -> DataFrame:
     """Rows and size of each block of each group, and the group's size in earlier blocks (``block_start``)."""
-    totals = settle(placed.groupBy("group_key", "block").agg(F.sum("size").alias("block_size")))
+    totals = settle_compactly(placed.groupBy("group_key", "block").agg(F.sum("size").alias("block_size")))
     earlier = Window.partitionBy("group_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return totals.withColumn("block_start", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasefunnel.llm.ordering import document_key
+from leasefunnel.llm.ordering import document_key, settle_compactly
 from leasefunnel.session import settle
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -149,7 +149,7 @@ def learn_rules(counted: DataFrame, labels: DataFrame) -> Column:
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").distinct()
     features = [F.expr(e).alias(name) for name, e in FEATURES.items()]
     labelled = counted.where(~base_failed()).select("doc_id", *features).join(known, "doc_id")
-    labelled = settle(labelled)
+    labelled = settle_compactly(labelled)
     shares = [i / BINS for i in range(1, BINS)]
     # The tails tell junk apart, so the bins there are finer than in the middle.
     edges = labelled.approxQuantile(list(FEATURES), sorted({0.02, 0.05, 0.95, 0.98, *shares[1:-1]}), 0.002)

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leasefunnel.llm.ordering import block_totals, packed, shuffled, with_running_totals
-from leasefunnel.session import settle
+from leasefunnel.llm.ordering import block_totals, packed, settle_compactly, shuffled, with_running_totals
 
 SHARDS = 16
 RESULTS = ["size", "old_shard", "shard", "slot"]
@@ -66,19 +65,18 @@ def transfer_ranges(sizes: list[int], capacities: list[int]) -> list[tuple[int,
     return ranges
 
 
-def reshard(docs: DataFrame, old_shard: str, shards: int = SHARDS, seed: int = 29) -> DataFrame:
+def reshard(docs: DataFrame, old_shard: str, shards: int = SHARDS, seed: int = 29, columns: list[str] | None = None) -> DataFrame:
     """Place every row of ``docs`` (``doc_id``, ``text`` and any others) into one of ``shards`` equally large shards.
 
-    ``old_shard`` is an SQL expression for the shard, from 0, that holds a row now.  Adds ``size`` (UTF-8 bytes of
+    ``old_shard`` is an SQL expression for the shard, from 0, that holds a row now.  Returns ``columns`` of ``docs`` (all if None) with ``size`` (UTF-8 bytes of
     the text plus 1; 1 without text), ``old_shard``, ``shard`` and ``slot`` (0, 1, 2... within the shard).
     A document goes where its middle byte goes, so a shard misses its capacity by parts of single documents.
     Only one size per old shard reaches the driver.  Columns of ``docs`` with a result's name are replaced.
     """
     spark = docs.sparkSession
-    rows = packed(docs.withColumn("old_shard", F.expr(old_shard).cast("int")), ["size", "shard", "slot"])
-    text = F.col("row.text")
-    size = (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
-    placed = shuffled(rows, F.col("row.old_shard"), [F.col("row.doc_id"), F.xxhash64(text)], size, seed)
+    rows = packed(docs.withColumn("old_shard", F.expr(old_shard).cast("int")), RESULTS, columns, now="old_shard")
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    placed = shuffled(rows, F.col("now"), [F.col("doc_id"), F.xxhash64("text")], size, seed).drop("doc_id", "text", "now")
     totals = block_totals(placed)
     known = dict(totals.groupBy("group_key").agg(F.sum("block_size")).collect())
     sizes = [known.get(i, 0) for i in range(max([shards - 1, *known]) + 1)]
@@ -96,10 +94,12 @@ def reshard(docs: DataFrame, old_shard: str, shards: int = SHARDS, seed: int = 2
     # Slots: the rows of earlier pieces of the shard, plus the place within the piece.
     piece = ["shard", "group_key", "block"]
     earlier = Window.partitionBy("shard").orderBy("group_key", "block").rowsBetween(Window.unboundedPreceding, -1)
-    counts = settle(moved.groupBy(*piece).count())
+    counts = settle_compactly(moved.groupBy(*piece).count())
     first = counts.select(*piece, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first_slot"))
     numbered = moved.withColumn("nth", F.row_number().over(Window.partitionBy(*piece).orderBy("before")) - 1)
-    return numbered.join(first, piece).select("row.*", "size", "shard", (F.col("first_slot") + F.col("nth")).alias("slot"))
+    return numbered.join(first, piece).select(
+        "row.*", "size", F.col("group_key").alias("old_shard"), "shard", (F.col("first_slot") + F.col("nth")).alias("slot")
+    )
 
 
 def rewrite_affected_shards(placed: DataFrame, folder: str) -> list[int]:
@@ -122,9 +122,9 @@ def arrival_shard(shards: int = SHARDS) -> str:
 
 def shard_report(spark: SparkSession, folder: str) -> DataFrame:
     """New shard and slot of every row of the table ``documents``, which arrives in one shard per source."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return reshard(docs.withColumn("text_crc32", checksum), arrival_shard()).select(
+    return reshard(docs.withColumn("text_crc32", checksum), arrival_shard(), columns=["doc_id", "text_crc32"]).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leasefunnel.llm.ordering import document_key, packed
-from leasefunnel.session import settle
+from leasefunnel.llm.ordering import document_key, packed, settle_compactly
 
 #: Each kind's form.  Possessive loops and guarded starts find what the plain forms find, in linear time:
 #: [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+, four dotted numbers, digits with single separators, + and digits.
@@ -88,7 +87,7 @@ def revealing_terms(entities: DataFrame, words: DataFrame, n_texts: int) -> Data
     """
     pairs = entities.select("text_key", "entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(TERM), F.lit(0)))).alias("term"))
     together = pairs.distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
-    together = settle(together)
+    together = settle_compactly(together)
     apart = words.join(together.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
     known = entities.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     scored = together.join(apart, "term").join(known, "entity")
@@ -97,24 +96,26 @@ def revealing_terms(entities: DataFrame, words: DataFrame, n_texts: int) -> Data
     return scored.where(information >= rarity * DISCLOSURE).select("term").distinct()
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add to every row of ``docs`` (``doc_id``, ``text`` and any others) its ``spans`` of personal data.
+def find_personal_data(docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Return ``columns`` (all if None) of every row of ``docs`` with its ``spans`` of personal data.
+
+    ``docs`` has ``doc_id``, ``text`` and any other columns.
 
     Each span has ``kind`` (email, ip, card, phone or term), ``start`` and ``stop`` in characters, and ``after``, the
     end of all spans before it; spans are sorted by start.  ``safe_text`` has each span replaced by its kind.
     Terms are matched as whole words in any case, in all documents.  A row without text has no spans.  Rows equal
     in id and text are one document.  Columns of ``docs`` with a result's name are replaced.
     """
-    rows = packed(docs, RESULTS).withColumn("doc_key", document_key(F.col("row.doc_id"), F.col("row.text")))
-    texts = rows.select("doc_key", F.xxhash64("row.text").alias("text_key"), F.col("row.text").alias("text")).where("text IS NOT NULL")
+    rows = packed(docs, RESULTS, columns).withColumn("doc_key", document_key(F.col("doc_id"), F.col("text")))
+    texts = rows.select("doc_key", F.xxhash64("text").alias("text_key"), "text").where("text IS NOT NULL")
     suspects = texts.where(F.col("text").rlike(ANY_FORM)).dropDuplicates(["doc_key"])
     located = _located(suspects, [(kind, F.lit(form)) for kind, form in FORMS.items()])
-    found = settle(located.where(_is_valid(F.col("kind"), F.col("found"))))
+    found = settle_compactly(located.where(_is_valid(F.col("kind"), F.col("found"))))
     entity = F.concat_ws(":", "kind", F.when(F.col("kind") == "email", F.lower("found")).otherwise(F.regexp_replace("found", r"[\x20()-]", "")))
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     words = texts.select("doc_key", "text_key", F.explode_outer(terms).alias("term"))
     n_texts = texts.agg(F.approx_count_distinct("text_key", 0.01)).first()[0]
-    revealing = settle(revealing_terms(found.withColumn("entity", entity), words.select("text_key", "term"), n_texts))
+    revealing = settle_compactly(revealing_terms(found.withColumn("entity", entity), words.select("text_key", "term"), n_texts))
     told = words.join(revealing, "term", "left_semi").groupBy("doc_key").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
     form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
     telling = texts.dropDuplicates(["doc_key"]).join(told, "doc_key")
@@ -127,21 +128,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .groupBy("doc_key")
         .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "kind", "stop", "after"))).alias("spans"))
     )
-    text = F.col("row.text")
+    text = F.col("text")
     masked = F.transform(
         "spans",
         lambda s: F.when(s["start"] >= s["after"], F.concat(F.substring(text, s["after"].cast("int") + 1, (s["start"] - s["after"]).cast("int")), F.lit("["), s["kind"], F.lit("]"))).otherwise(""),
     )
     end = F.array_max(F.transform("spans", lambda s: s["stop"])).cast("int")
     safe = F.concat(F.array_join(masked, ""), F.substring(text, end + 1, F.length(text)))
-    return rows.join(listed, "doc_key", "left").select(
+    return rows.drop("doc_id").join(listed, "doc_key", "left").select(
         "row.*", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"), F.when(F.col("spans").isNull(), text).otherwise(safe).alias("safe_text")
     )
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every row of the table ``documents``: counts by form, and all places."""
-    found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"), columns=["doc_id"])
     place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])
     by_form = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select(

@@ -19,6 +19,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasefunnel.llm.ordering import settle_compactly
 from leasefunnel.session import checkpoint_root, settle
 
 LEAST_REVISIT_BYTES = 1000
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    repeated = settle(
+    repeated = settle_compactly(
         rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES)
         .groupBy("digest")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
