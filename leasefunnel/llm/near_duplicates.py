@@ -26,8 +26,10 @@ from leasefunnel.session import settle
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 BANDS, ROWS = 32, 5  # two sets at 80% similarity miss each other in all bands in 3 of a million cases
 LOOSE = 0.4
+BROADCAST_MEMBERS = 500_000  # about 50 MB
 BLOCK = 256
-SKETCH_SCHEMA = "doc_id long, doc_key long, n_shingles long, node binary, bands array<long>, minima binary, shingles binary"
+SKETCH_SCHEMA = "doc_id long, doc_key long, n_shingles long, node binary, bands array<long>, minima binary"
+MEMBER_SCHEMA = "component binary, blocks int, node binary, shingles binary"
 _random = np.random.RandomState(7)
 MULTIPLIERS = (_random.randint(0, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 OFFSETS = _random.randint(0, 2**32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32)[:, None]
@@ -63,23 +65,34 @@ def _sketches(words_each: int):
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                columns: list[list] = [[], [], [], [], []]
+                columns: list[list] = [[], [], [], []]
                 for text in part.column("text"):
                     shingles = shingle_set(text.as_py(), words_each)
                     minima = hash_minima(shingles) if len(shingles) else np.empty(0, np.uint32)
                     bands = [xxhash.xxh3_64_intdigest(row.tobytes(), i) for i, row in enumerate(minima.reshape(-1, ROWS))]
-                    packed = shingles.tobytes()
-                    row = (len(shingles), xxhash.xxh3_128_digest(packed), np.array(bands, np.uint64).view(np.int64), minima.astype(np.uint8).tobytes(), packed)
+                    node = xxhash.xxh3_128_digest(shingles.tobytes())
+                    row = (len(shingles), node, np.array(bands, np.uint64).view(np.int64), minima.astype(np.uint8).tobytes())
                     for column, value in zip(columns, row):
                         column.append(value)
-                types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+                types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()]
                 arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-                names = ["doc_id", "doc_key", "n_shingles", "node", "bands", "minima", "shingles"]
+                names = ["doc_id", "doc_key", "n_shingles", "node", "bands", "minima"]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("doc_key"), *arrays], names)
 
     return sketch
 
 
+def _with_shingles(words_each: int):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                part = batch.slice(start, 512)
+                sets = pa.array([shingle_set(text.as_py(), words_each).tobytes() for text in part.column("text")], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("component", "blocks", "node")), sets], ["component", "blocks", "node", "shingles"])
+
+    return add
+
+
 @F.pandas_udf(T.DoubleType())
 def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of hash functions whose minima agree, an estimate of the similarity of two sets."""
@@ -158,11 +171,13 @@ def duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similar_p
     nodes = settle_compactly(
         sketched.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("minima").alias("minima"))
+        .agg(F.min("doc_id").alias("first_id"), F.min("doc_key").alias("doc_key"), F.first("bands").alias("bands"), F.first("minima").alias("minima"))
     )
     clusters = _loose_clusters(nodes)
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = sketched.select("node", "shingles").join(clusters, "node").dropDuplicates(["node"]).join(blocks, "component")
+    chosen = settle_compactly(clusters.join(blocks, "component").join(nodes.select("node", "doc_key"), "node"))
+    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_MEMBERS else chosen
+    members = texts.select("doc_key", "text").join(chosen, "doc_key").dropDuplicates(["doc_key"]).mapInArrow(_with_shingles(words_each), MEMBER_SCHEMA)
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     paired = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     compared = paired.groupBy("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
