@@ -56,8 +56,10 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked, anchors, main, skipped, depth, at = 0, 0, 0, "", 0, 0
 
-    def end_line() -> None:
+    def end_line(closed: bool = False) -> None:
         nonlocal linked
+        if closed and not parts:
+            lines.append(("", 0, main > 0))
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text or (lines and lines[-1][0]):
@@ -88,7 +90,7 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
             else:
                 continue
         if tag not in INLINE:
-            end_line()
+            end_line(closed=bool(closing))
         if closing:
             anchors -= tag == "a" and anchors > 0
             main -= tag in MAIN and main > 0
