@@ -1,41 +1,20 @@
 """Exact percentiles per group without gathering a group's values in one place.
 
 The percentile at p of n sorted values x1 ≤ … ≤ xn is the linear
-interpolation at position 1 + (n − 1)·p.  A first pass finds, per group, an
-approximate value range around that position (``percentile_approx`` has a
-rank error of at most n / accuracy); a second pass counts the values below the
-range and collects only the distinct values inside it, with their counts, so a
-group of any size contributes a bounded number of entries.  The exact order
-statistics are then read from that window.  A range that fails to bracket
-the position raises instead of returning a wrong value.
+interpolation at position 1 + (n − 1)·p.  All values are numbered once in the
+order of group and value, over ranges that split a group of any size.  Each
+percentile then needs at most two numbers, which are looked up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leasefunnel.session import settle
-
-ACCURACY = 10_000
-MARGIN = 3.0 / ACCURACY
-# Groups up to this size use their whole value range as the window (at most
-# this many entries); larger groups use the approximate range, which brackets
-# the interpolation position for certain once n exceeds the accuracy.
-WHOLE_RANGE_MAX = 4 * ACCURACY
-
-
-def _keyed(df: DataFrame, group_cols: Sequence[str], suffix: str) -> DataFrame:
-    return df.withColumnsRenamed({c: f"{c}{suffix}" for c in group_cols})
-
-
-def _on(left_cols: Sequence[str], right_cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for lc, rc in zip(left_cols, right_cols):
-        cond = cond & F.col(lc).eqNullSafe(F.col(rc))
-    return cond
+from leasefunnel.operators.relational import surrogate_id
+from leasefunnel.session import settle, settle_compactly
 
 
 def percentile_name(p: float) -> str:
@@ -43,67 +22,43 @@ def percentile_name(p: float) -> str:
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
-    """Per group: ``n`` (non-NULL values) and one column ``p<100·p>`` per requested percentile.
+    """Per group: ``rows``, ``n`` (non-NULL values), their ``mean``, and a column ``p<100·p>`` per percentile.
 
-    NULL values are ignored; groups whose values are all NULL get ``n`` 0 and NULL percentiles.
+    NULL values only count in ``rows``; groups whose values are all NULL get ``n`` 0 and no mean or percentiles.
     """
-    group_cols = list(group_cols)
-    # The passes below read the values several times: compute them once.
-    df = settle(df.select(*group_cols, value))
-    vals = df.select(*group_cols, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    qs: list[float] = [0.0, 1.0]
-    for p in probs:
-        qs += [max(0.0, p - MARGIN), min(1.0, p + MARGIN)]
-    stats = _keyed(
-        vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", qs, ACCURACY).alias("_q")),
-        group_cols,
-        "_s",
-    )
-    joined = vals.join(stats, _on(group_cols, [f"{c}_s" for c in group_cols])).drop(*[f"{c}_s" for c in group_cols])
-    out = df.select(*group_cols).distinct()
-    for i, p in enumerate(probs):
-        small = F.col("_n") <= F.lit(WHOLE_RANGE_MAX)
-        lo = F.when(small, F.col("_q")[0]).otherwise(F.col("_q")[2 * i + 2])
-        hi = F.when(small, F.col("_q")[1]).otherwise(F.col("_q")[2 * i + 3])
-        below = _keyed(
-            joined.where(F.col("_v") < lo).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_below")),
-            group_cols,
-            "_b",
-        )
-        inside = (
-            joined.where((F.col("_v") >= lo) & (F.col("_v") <= hi))
-            .groupBy(*group_cols, "_v")
-            .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
-        )
-        inside = inside.join(below, _on(group_cols, [f"{c}_b" for c in group_cols]), "left").drop(
-            *[f"{c}_b" for c in group_cols]
+    groups = list(group_cols)
+    values = settle(df.select(*groups, F.col(value).cast("double").alias("_v")))
+    # NULL values come last in their group, so the others are numbered from its first number on.
+    numbered = surrogate_id(values, [*groups, "_v"], "_i")
+    stats = settle_compactly(
+        numbered.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("rows"), F.count("_v").alias("n"), F.avg("_v").alias("mean"), F.min("_i").alias("_g")
         )
-        running = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = inside.withColumn(
-            "_cum", F.sum("_c").over(running) + F.coalesce(F.col("_below"), F.lit(0))
-        ).withColumn("_pos", F.lit(1.0) + (F.col("_n") - F.lit(1)) * F.lit(float(p)))
-        k_lo, k_hi = F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
-        win = ranked.groupBy(*group_cols).agg(
-            F.min(F.when(F.col("_cum") >= k_lo, F.col("_v"))).alias("_vlo"),
-            F.min(F.when(F.col("_cum") >= k_hi, F.col("_v"))).alias("_vhi"),
-            F.first("_pos").alias("_pos"),
-            F.first("_n").alias("_n"),
-            F.max(F.coalesce(F.col("_below"), F.lit(0)) < k_lo).alias("_ok"),
-        )
-        pos = F.col("_pos")
-        v_lo = F.when(F.col("_ok") & F.col("_vhi").isNotNull(), F.col("_vlo")).otherwise(
-            F.raise_error(F.lit("percentile window does not bracket the requested rank")).cast("double")
-        )
-        v_hi = F.col("_vhi")
-        k_lo = F.floor(pos)
-        name = percentile_name(p)
-        res = _keyed(
-            win.select(*group_cols, (v_lo + (pos - k_lo) * (v_hi - v_lo)).alias(name), F.col("_n").alias(f"_n{i}")),
-            group_cols,
-            "_r",
-        )
-        out = out.join(res, _on(group_cols, [f"{c}_r" for c in group_cols]), "left").drop(
-            *[f"{c}_r" for c in group_cols]
-        )
-    ns = [c for c in out.columns if c.startswith("_n")]
-    return out.withColumn("n", F.coalesce(*[F.col(c) for c in ns], F.lit(0)).cast("long")).drop(*ns)
+    )
+    places = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = F.array(
+        *[
+            F.struct(F.lit(i).alias("at"), F.lit(side).alias("side"), (F.col("_g") + end(place)).alias("rank"))
+            for i, place in enumerate(places)
+            for side, end in (("low", F.floor), ("high", F.ceil))
+        ]
+    )
+    wanted = stats.where("n > 0").select("_g", F.inline(ranks))
+    found = wanted.join(numbered.select("_i", "_v"), F.col("rank") == F.col("_i")).groupBy("_g").agg(
+        *[
+            F.max(F.when((F.col("at") == i) & (F.col("side") == side), F.col("_v"))).alias(f"_{side}{i}")
+            for i in range(len(places))
+            for side in ("low", "high")
+        ]
+    )
+    result = stats.join(found, "_g", "left")
+    return result.select(
+        *groups,
+        "rows",
+        "n",
+        "mean",
+        *[
+            (F.col(f"_low{i}") + (place - F.floor(place)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(percentile_name(p))
+            for i, (p, place) in enumerate(zip(probs, places))
+        ],
+    )

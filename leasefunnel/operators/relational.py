@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,8 +15,7 @@ def conform_schema(df: DataFrame, schema: T.StructType, dates_as_text: str = "yy
     """Fit ``df`` to ``schema``: keep its columns in order, cast them, add missing ones as typed NULLs.
 
     Extra columns are dropped.  A date or timestamp cast to a string column is
-    written with ``dates_as_text``.  Casts use ``try_cast`` semantics only where
-    a value cannot be represented; ordinary casts are exact.
+    written with ``dates_as_text``; all else follows the session's cast rules.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
@@ -87,3 +86,24 @@ def surrogate_id(df: DataFrame, order: Sequence[str], id_column: str = "id", par
         id_column, (F.col("_offset") + F.col("_local") + F.lit(1)).cast("long")
     )
     return numbered.drop("_pid", "_local", "_offset")
+
+
+def number_stored(stored: DataFrame, order: Sequence[str], row: str, id_column: str = "id") -> DataFrame:
+    """Number the rows of a written table as ``surrogate_id`` does, sorting nothing but the order columns.
+
+    ``row`` is a column with a different number in every row; it is used up by the join that brings the ids back.
+    """
+    numbers = surrogate_id(stored.select(row, *order), order, id_column).select(row, id_column)
+    return stored.join(numbers, row).drop(row)
+
+
+def spread_left_join(rows: DataFrame, small: DataFrame, on: Column, spread_by: Sequence[str], copies: int = 32) -> DataFrame:
+    """Left join ``rows`` with a small table on ``on``, however many rows share one key.
+
+    Each key's rows are dealt over ``copies`` places by a hash of ``spread_by``,
+    and the small table is repeated at each place.  A key that holds a third of
+    all rows, or NULL in most of them, is thus shuffled to many tasks.
+    """
+    dealt = rows.withColumn("_place", F.pmod(F.xxhash64(*spread_by), F.lit(copies)))
+    repeated = small.withColumn("_at", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
+    return dealt.join(repeated, on & (F.col("_place") == F.col("_at")), "left").drop("_place", "_at")

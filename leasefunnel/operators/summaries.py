@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from leasefunnel.operators.timeline import COMMENT_COLUMNS, DEAL_COLUMNS, TASK_COLUMNS, lead_columns
 
-CLOSE_STATUSES = ("win", "lose")
+CLOSE_STATUSES = WIN, LOSE = ("win", "lose")
 CONTACT_STATUS = "contacted"
 
 # Comment columns a last row can carry, under their activity-row names.
@@ -34,22 +34,40 @@ def _project(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.select([F.col(src).alias(dst) for dst, src in mapping.items()])
 
 
-def comment_summary(comment: DataFrame) -> DataFrame:
-    """One row per (deal, task) of comments with a deal: first, last, first contact and first close comment."""
+def comment_summary(comment: DataFrame, last_fields: Sequence[str] = ()) -> DataFrame:
+    """One row per (deal, task) of comments with a deal: first, last, first contact and first close comment.
+
+    Only the last comment carries ``last_fields``.  Without them all columns are numbers and times, which Spark
+    reduces in a hash table without sorting.
+    """
     c = _project(comment, COMMENT_COLUMNS).where(F.col("comment_deal_id").isNotNull())
-    status = F.col("comment_status")
-    return c.groupBy("comment_deal_id", "comment_task_id").agg(
-        F.min(F.struct("comment_id", "comment_created_at")).alias("c_first"),
-        F.max(F.struct("comment_id", *COMMENT_FIELDS)).alias("c_last"),
-        F.min(F.when(status == F.lit(CONTACT_STATUS), F.struct("comment_id", "comment_created_at"))).alias("c_contact"),
-        F.min(
-            F.when(status.isin(list(CLOSE_STATUSES)), F.struct("comment_id", "comment_created_at", "comment_status"))
-        ).alias("c_close"),
+    status, comment_id, created = F.col("comment_status"), F.col("comment_id"), F.col("comment_created_at")
+    marks = {
+        "first": comment_id,
+        "contact": F.when(status == F.lit(CONTACT_STATUS), comment_id),
+        "close": F.when(status.isin(list(CLOSE_STATUSES)), comment_id),
+    }
+    last = F.max(F.struct("comment_id", *last_fields)) if last_fields else F.max("comment_id")
+    reduced = c.groupBy("comment_deal_id", "comment_task_id").agg(
+        *[F.min(mark).alias(f"{name}_id") for name, mark in marks.items()],
+        *[F.min_by(created, mark).alias(f"{name}_at") for name, mark in marks.items()],
+        F.min_by(status == F.lit(WIN), marks["close"]).alias("won"),
+        last.alias("last"),
     )
 
-
-def _lead(struct_col: Column, *fields: str) -> list[Column]:
-    return [struct_col[f].alias(f) for f in fields]
+    def row(name: str, *more: Column) -> Column:
+        fields = [F.col(f"{name}_id").alias("comment_id"), F.col(f"{name}_at").alias("comment_created_at"), *more]
+        return F.when(F.col(f"{name}_id").isNotNull(), F.struct(*fields)).alias(f"c_{name}")
+
+    outcome = F.when(F.col("won"), F.lit(WIN)).otherwise(F.lit(LOSE)).alias("comment_status")
+    return reduced.select(
+        "comment_deal_id",
+        "comment_task_id",
+        row("first"),
+        row("contact"),
+        row("close", outcome),
+        (F.col("last") if last_fields else F.struct(F.col("last").alias("comment_id"))).alias("c_last"),
+    )
 
 
 def deal_summary(
@@ -62,7 +80,9 @@ def deal_summary(
 ) -> DataFrame:
     """One row per deal whose lead exists: ``lead_id``, ``deal_id``, ``deal_created_at``, ``close``,
     ``contact``, ``first``, ``last`` (carrying ``last_row_columns``) and the ``carry`` columns."""
-    summary = comment_summary(comment)
+    last_task = [c for c in last_row_columns if c in TASK_FIELDS]
+    last_comment = [c for c in last_row_columns if c in COMMENT_FIELDS]
+    summary = comment_summary(comment, last_comment)
     tasks = _project(task, TASK_COLUMNS).where(F.col("task_deal_id").isNotNull())
     on_task = summary.where(F.col("comment_task_id").isNotNull())
     task_rows = tasks.join(
@@ -70,8 +90,6 @@ def deal_summary(
         (F.col("deal_task_id") == F.col("comment_task_id")) & (F.col("task_deal_id") == F.col("comment_deal_id")),
         "left",
     )
-    last_task = [c for c in last_row_columns if c in TASK_FIELDS]
-    last_comment = [c for c in last_row_columns if c in COMMENT_FIELDS]
     per_deal = task_rows.groupBy("task_deal_id").agg(
         F.min(
             F.when(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasefunnel.functions import hours_between
+from leasefunnel.operators.relational import spread_left_join
 
 CLOSE_STATUSES = ("win", "lose")
 CONTACT_STATUS = "contacted"
@@ -133,17 +134,30 @@ def task_time_doing(rows: DataFrame) -> DataFrame:
     return with_time_doing(rows).select(*KEY, "task_id", "time_doing_task")
 
 
-def recent_task_flag(rows: DataFrame, last_rows: DataFrame) -> DataFrame:
-    """Flag rows whose ``task_id`` is the task step of some pair's last row (NULL matching NULL).
+def recent_task_flag(rows: DataFrame, steps: DataFrame) -> DataFrame:
+    """Flag rows whose ``task_id`` is one of ``steps``, the distinct latest steps (``recent_step``), NULL matching NULL.
 
-    ``last_rows`` holds the last activity row of every (lead, deal) pair.  The
-    set of steps is small and distinct, so the flag is a left join against it.
+    There are few steps and very many rows of each, so the rows of a step are spread.
     """
-    steps = last_rows.select(F.col("task_id").alias("recent_step")).distinct().withColumn("hit", F.lit(True))
-    flagged = rows.join(steps, F.col("task_id").eqNullSafe(F.col("recent_step")), "left")
+    known = steps.withColumn("hit", F.lit(True))
+    flagged = spread_left_join(rows, known, F.col("task_id").eqNullSafe(F.col("recent_step")), KEY)
     return flagged.select(*KEY, "task_id", F.coalesce(F.col("hit"), F.lit(False)).alias("is_recent_task_on_deal"))
 
 
+def latest_steps(lead: DataFrame, deal: DataFrame, task: DataFrame) -> DataFrame:
+    """Distinct steps of the latest tasks of all (lead, deal) pairs; NULL if some pair has no task."""
+    latest = latest_tasks(task).select(F.col("deal_id").alias("t_deal_id"), "task_id")
+    deals = deal.select(F.col("id").alias("d_id"), F.col("lead_id").alias("d_lead_id"))
+    pairs = lead.select(F.col("id").alias("l_id")).join(deals, F.col("l_id") == F.col("d_lead_id"), "left")
+    return pairs.join(latest, F.col("d_id") == F.col("t_deal_id"), "left").select(F.col("task_id").alias("recent_step")).distinct()
+
+
+def tasks_with_lead(lead: DataFrame, deal: DataFrame, task: DataFrame) -> DataFrame:
+    """Tasks of the deals whose lead exists."""
+    deals = deal.join(lead.select(F.col("id").alias("l_id")), F.col("lead_id") == F.col("l_id"), "left_semi")
+    return task.join(deals.select(F.col("id").alias("d_id")), F.col("deal_id") == F.col("d_id"), "left_semi")
+
+
 def latest_tasks(task: DataFrame) -> DataFrame:
     """Each deal's highest-id task (tasks with a NULL ``deal_id`` excluded), from a map-side reduced maximum."""
     with_deal = task.where(F.col("deal_id").isNotNull())

@@ -124,7 +124,7 @@ def run_recent_task_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag activity rows whose task step is the latest step of some deal."""
     s = _snapshot(spark, source_dir)
     rows = activity_timeline(s.lead, s.deal, s.deal_task, s.deal_comment)
-    return tm.recent_task_flag(rows, current_state_all_pairs(s))
+    return tm.recent_task_flag(rows, tm.latest_steps(s.lead, s.deal, s.deal_task))
 
 
 def latest_task_activity(s: Snapshot) -> DataFrame:

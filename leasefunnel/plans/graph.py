@@ -1,58 +1,36 @@
-"""Teams linked by shared staff: connected components of the team–member graph.
-
-The graph is kept bipartite (teams and users, one edge per membership), so no
-team pairs are ever generated.  Labels propagate the smallest team id from
-teams to users and back until nothing changes; each round is two joins and
-two pre-aggregated minimums, and the labels are checkpointed to the shared
-checkpoint folder so the lineage stays short however many rounds it takes.
-"""
+"""Teams linked by shared staff: connected components of the teams that share members."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leasefunnel.operators.components import connected_components
 from leasefunnel.session import tune_session
 from leasefunnel.sources.snapshot import Snapshot, load_snapshot
 
 
-def membership_edges(s: Snapshot) -> DataFrame:
-    """Distinct (user, team) memberships of known users in known teams."""
+def shared_member_links(s: Snapshot) -> DataFrame:
+    """Each team of a user linked to that user's smallest team: one link per membership, never one per pair of teams."""
     users = s.user.select(F.col("id").alias("u_id"))
     teams = s.group.select(F.col("id").alias("g_id"))
-    return (
-        s.user_access.where(F.col("group_id").isNotNull())
-        .join(users, F.col("user_id") == F.col("u_id"), "left_semi")
+    known = (
+        s.user_access.join(users, F.col("user_id") == F.col("u_id"), "left_semi")
         .join(teams, F.col("group_id") == F.col("g_id"), "left_semi")
         .select("user_id", "group_id")
-        .distinct()
     )
+    smallest = known.groupBy("user_id").agg(F.min("group_id").alias("smallest"))
+    return known.join(smallest, "user_id").select("group_id", "smallest")
 
 
-def team_components(s: Snapshot, max_rounds: int = 1000) -> DataFrame:
+def team_components(s: Snapshot) -> DataFrame:
     """Per team: ``component_id`` (smallest team id in its component) and ``component_size``."""
-    edges = membership_edges(s).checkpoint()
-    labels = s.group.select(F.col("id").alias("group_id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        user_labels = (
-            edges.join(labels, "group_id").groupBy("user_id").agg(F.min("label").alias("label"))
-        )
-        reached = edges.join(user_labels, "user_id").groupBy("group_id").agg(F.min("label").alias("reached"))
-        updated = (
-            labels.join(reached, "group_id", "left")
-            .select("group_id", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "group_id").where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"team components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "group_id", F.col("label").alias("component_id"), "component_size"
+    found = connected_components(shared_member_links(s))
+    labels = s.group.select(F.col("id").alias("group_id")).join(found, F.col("group_id") == F.col("node"), "left").select(
+        "group_id", F.coalesce("component", "group_id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("group_id", "component_id", "component_size")
 
 
 def run_group_overlap_components(spark: SparkSession, source_dir: str) -> DataFrame:

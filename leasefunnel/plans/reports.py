@@ -20,7 +20,7 @@ from leasefunnel.operators.deal_metrics import deal_hours
 from leasefunnel.operators.quantiles import exact_percentiles
 from leasefunnel.operators.relational import surrogate_id
 from leasefunnel.operators.timeline import deal_activity
-from leasefunnel.plans.activity import _snapshot, current_state_all_pairs
+from leasefunnel.plans.activity import _snapshot
 from leasefunnel.sources.snapshot import Snapshot
 
 CONTACT_STATUS = "contacted"
@@ -92,15 +92,11 @@ def _close_times_by_mall_type(s: Snapshot) -> DataFrame:
 
 
 def close_time_by_mall_type(s: Snapshot) -> DataFrame:
-    deals = _close_times_by_mall_type(s)
-    means = deals.groupBy("mall_type").agg(
-        F.count("deal_time_used").alias("closed_deals"), F.avg("deal_time_used").alias("mean_hours")
-    ).withColumnRenamed("mall_type", "mt")
-    pct = exact_percentiles(deals, ["mall_type"], "deal_time_used", [0.5, 0.9])
-    return pct.join(means, F.col("mall_type").eqNullSafe(F.col("mt"))).select(
+    found = exact_percentiles(_close_times_by_mall_type(s), ["mall_type"], "deal_time_used", [0.5, 0.9])
+    return found.select(
         "mall_type",
-        "closed_deals",
-        "mean_hours",
+        F.col("n").alias("closed_deals"),
+        F.col("mean").alias("mean_hours"),
         F.col("p50").alias("median_hours"),
         F.col("p90").alias("p90_hours"),
     )
@@ -141,9 +137,9 @@ def staff_leaderboard(s: Snapshot) -> DataFrame:
 
 
 def _open_latest_tasks(s: Snapshot) -> DataFrame:
-    last = current_state_all_pairs(s).where(tm.is_open_task())
-    tasks = s.deal_task.select(F.col("id").alias("t_id"), F.col("group_id"), F.col("created_at").alias("t_created_at"), "due_date")
-    return last.select("deal_id", "deal_task_id").join(tasks, F.col("deal_task_id") == F.col("t_id")).drop("t_id")
+    """Open latest tasks of deals that have a lead.  Task ids alone decide which task is the latest."""
+    latest = tm.latest_tasks(tm.tasks_with_lead(s.lead, s.deal, s.deal_task)).where(tm.is_open_task())
+    return latest.select("deal_id", F.col("id").alias("deal_task_id"), "group_id", F.col("created_at").alias("t_created_at"), "due_date")
 
 
 def group_open_workload(s: Snapshot) -> DataFrame:
@@ -255,12 +251,9 @@ def staff_response_times(s: Snapshot) -> DataFrame:
     credited = firsts.join(
         s.deal_comment.select(F.col("id").alias("c_id"), "user_id"), F.col("contact_comment_id") == F.col("c_id")
     ).select("user_id", "time_first_contacted")
-    means = credited.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("tasks"), F.avg("time_first_contacted").alias("mean_hours")
-    ).withColumnRenamed("user_id", "m_user_id")
-    med = exact_percentiles(credited, ["user_id"], "time_first_contacted", [0.5])
-    return med.join(means, F.col("user_id").eqNullSafe(F.col("m_user_id"))).select(
-        "user_id", "tasks", "mean_hours", F.col("p50").alias("median_hours")
+    found = exact_percentiles(credited, ["user_id"], "time_first_contacted", [0.5])
+    return found.select(
+        "user_id", F.col("rows").alias("tasks"), F.col("mean").alias("mean_hours"), F.col("p50").alias("median_hours")
     )
 
 

@@ -26,11 +26,9 @@ def tune_session(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if the cluster names none."""
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse, which executors share as well."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder")
-    return root.rstrip("/")
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -43,3 +41,8 @@ def settle(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/settled/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def settle_compactly(df: DataFrame) -> DataFrame:
+    """As ``settle``, in at most one file per core: for tables far smaller than what they are computed from."""
+    return settle(df.coalesce(df.sparkSession.sparkContext.defaultParallelism))

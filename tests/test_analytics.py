@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from leasefunnel.operators.heavy_hitters import frequent_values
+from leasefunnel.operators.quantiles import exact_percentiles
 from leasefunnel.plans import graph, model, sketches
 from leasefunnel.sources.snapshot import load_snapshot
 from tests.compare import duck
@@ -45,15 +46,31 @@ def test_approx_top_commenters_guarantees(spark, data_root, folder):
         assert abs(est - counts[user]) <= 0.001 * n
 
 
-def test_frequent_values_on_skewed_input_with_many_partitions(spark):
-    # One value holds a third of the rows; the rest are spread thin.
-    values = [7] * 30_000 + [i % 5000 + 100 for i in range(60_000)] + [None] * 1000
-    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(16)
-    n = sum(1 for v in values if v is not None)
-    counts = Counter(v for v in values if v is not None)
-    got = {r["value"]: r["est"] for r in frequent_values(df, "v", 0.01, 0.001).collect()}
-    assert set(got) == {v for v, c in counts.items() if c >= 0.01 * n} | {v for v in got if counts[v] >= 0.009 * n}
-    assert abs(got[7] - 30_000) <= 0.001 * n
+def test_top_commenters_on_skewed_input_with_many_partitions(spark, tiny):
+    # Made-up authors: one writes a third of the comments, the rest are spread thin.
+    authors = [7] * 30_000 + [i % 5000 + 100 for i in range(60_000)] + [None] * 1000
+    comments = spark.createDataFrame([(a,) for a in authors], "user_id long").repartition(16)
+    found = sketches.approx_top_commenters(replace(load_snapshot(spark, tiny), deal_comment=comments)).collect()
+    assert [r["user_id"] for r in found] == [7] and abs(found[0]["est_comments"] - 30_000) <= 90
+
+
+def test_components_of_a_long_chain_of_teams(spark, tiny):
+    # Made-up staff: user i belongs to teams i and i + 1, so 1,500 teams hang together; the last team is alone.
+    teams = spark.range(1, 1502).select("id")
+    access = spark.range(1, 1500).select(F.explode(F.array(F.col("id"), F.col("id") + 1)).alias("group_id"), F.col("id").alias("user_id"))
+    s = replace(load_snapshot(spark, tiny), group=teams, user=spark.range(1, 1500), user_access=access)
+    found = graph.team_components(s).groupBy("component_id", "component_size").count().collect()
+    assert sorted(tuple(r) for r in found) == [(1, 1500, 1500), (1501, 1, 1)]
+
+
+def test_percentiles_of_a_large_group(spark):
+    values = [(("a", float((i * 7919) % 100_003))) for i in range(100_000)] + [("b", 1.0), ("b", None), ("b", 4.0), (None, None)]
+    df = spark.createDataFrame(values, "k string, v double").repartition(8)
+    found = {r["k"]: r for r in exact_percentiles(df, ["k"], "v", [0.5, 0.9]).collect()}
+    large = [v for k, v in values if k == "a"]
+    assert [found["a"]["p50"], found["a"]["p90"]] == pytest.approx(list(np.percentile(large, [50, 90])))
+    assert (found["b"]["rows"], found["b"]["n"], found["b"]["p50"], found["b"]["mean"]) == (3, 2, 2.5, 2.5)
+    assert found[None]["n"] == 0 and found[None]["p50"] is None
 
 
 def _brute_components(con):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from leasefunnel.operators.relational import surrogate_id
 from leasefunnel.plans import transforms, transforms_sql
@@ -12,7 +13,7 @@ from leasefunnel.plans.marts import build_lead_insight
 from leasefunnel.plans.refresh import refresh_marts, release_summary
 from leasefunnel.schemas import LEAD_INSIGHT, SOURCE_SCHEMAS, USER_PERFORMANCE
 from leasefunnel.sources import catalog, csv, jdbc
-from leasefunnel.sources.publish import MartStore, overwrite_table
+from leasefunnel.sources.publish import MartStore, overwrite_table, read_table
 from leasefunnel.sources.snapshot import MissingColumnError, conform_source, load_snapshot, snapshot_summary, stage_snapshot
 from tests.compare import assert_matches_sql
 
@@ -131,10 +132,41 @@ def test_jdbc_round_trip_on_embedded_derby(spark):
     def key(r):
         return (r[0] is None, r[0] or 0)
 
-    back = sorted((tuple(r) for r in jdbc.read_table(spark, url, "group", num_partitions=4).collect()), key=key)
+    back = sorted((tuple(r) for r in jdbc.read_table(spark, url, "group", rows_per_range=1).collect()), key=key)
     assert back == sorted((tuple(r) for r in rows), key=key)
 
 
+def test_jdbc_ranges_hold_few_rows_despite_an_extreme_id(spark):
+    url = "jdbc:derby:memory:leasefunnel_ranges_test;create=true"
+    ids = spark.range(1, 1001).union(spark.range(2**62, 2**62 + 1))
+    ids.write.format("jdbc").options(url=url, dbtable='"far"').save()
+    back = jdbc.read_table(spark, url, "far", rows_per_range=300)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1001 and len(sizes) >= 4 and max(sizes) <= 301
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
+    target = str(tmp_path / "t")
+    overwrite_table(spark.createDataFrame([(1, "a")], "id long, v string"), target)
+    failing = spark.range(3).select("id", F.raise_error(F.lit("made-up failure")).cast("string").alias("v"))
+    with pytest.raises(Exception, match="made-up failure"):
+        overwrite_table(failing, target)
+    assert [tuple(r) for r in read_table(spark, target).collect()] == [(1, "a")]
+
+
+def test_release_that_fails_at_its_second_mart_does_not_block_the_next(spark, tmp_path):
+    store = MartStore(spark, str(tmp_path / "store"))
+    old, new = spark.range(1), spark.range(2)
+    first = store.publish({"lead_insight": old, "user_performance": old})
+    failing = new.select(F.raise_error(F.lit("made-up failure")).alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        store.publish({"lead_insight": new, "user_performance": failing})
+    assert store.current_version() == first and store.read("lead_insight").count() == 1
+    assert store.publish({"lead_insight": new, "user_performance": new}, "named", batch_id=5) == first + 1
+    assert store.read("lead_insight").count() == store.read("user_performance").count() == 2
+    assert store.has_batch(5, "named") and not store.has_batch(4, "named")
+
+
 def test_refresh_publishes_both_marts_together(spark, tiny, tmp_path):
     root = str(tmp_path / "store")
     v1 = refresh_marts(spark, tiny, root)

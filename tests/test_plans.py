@@ -39,3 +39,16 @@ def test_scans_read_only_needed_columns(spark, tiny, capsys):
     activity.run_lead_profile(spark, tiny).explain(mode="formatted")
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<id:bigint,user_id:bigint,created_at:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("job", [reports.group_open_workload, reports.overdue_open_tasks])
+def test_latest_tasks_need_no_comments(spark, tiny, capsys, job):
+    job(load_snapshot(spark, tiny)).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "crm_deal_task" in plan and "crm_deal_comment" not in plan
+
+
+def test_current_state_reads_no_comment_text(spark, tiny, capsys):
+    activity.run_deal_current_state(spark, tiny).explain(mode="formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert scans and not any("text:" in line or "loi_reference:" in line for line in scans)

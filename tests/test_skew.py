@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from leasefunnel.operators.relational import spread_left_join
 from leasefunnel.plans import marts, marts_sql
 from leasefunnel.schemas import SOURCE_SCHEMAS, stored_name
 from tests.compare import assert_matches_sql
@@ -47,3 +48,20 @@ def test_late_comments_on_hot_task(spark, skewed):
     from leasefunnel.plans import audits, audits_sql
 
     assert_matches_sql(audits.run_late_comment_audit(spark, skewed), audits_sql.LATE_COMMENTS, skewed)
+
+
+def test_rows_of_one_team_or_none_are_spread(spark):
+    # Half the rows belong to team 1, the others to no team.
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 2 == 0, F.lit(1)).alias("team"))
+    teams = spark.createDataFrame([(1, "a"), (2, "b")], "g long, name string")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = spread_left_join(rows, teams, F.col("team") == F.col("g"), ["id"])
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.where("name = 'a'").count() == 10_000
+    finally:
+        spark.conf.unset(threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 20_000 and max(sizes) < 8_000
