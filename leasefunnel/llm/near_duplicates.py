@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leasefunnel.llm.components import connected_components
-from leasefunnel.llm.ordering import document_key, settle_compactly
-from leasefunnel.session import settle
+from leasefunnel.llm.ordering import document_key
+from leasefunnel.operators.components import connected_components
+from leasefunnel.session import settle, settle_compactly
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 BANDS, ROWS = 32, 5  # two sets at 80% similarity miss each other in all bands in 3 of a million cases
 LOOSE = 0.4
+CLOSE = 0.7  # minima of two similar sets differ in less than CLOSE - LOOSE of all places
 BROADCAST_MEMBERS = 500_000  # about 50 MB
 BLOCK = 256
 SKETCH_SCHEMA = "doc_id long, doc_key long, n_shingles long, node binary, bands array<long>, minima binary"
@@ -138,18 +139,36 @@ def _links_within(similar_percent: int):
     return links
 
 
-def _loose_clusters(nodes: DataFrame) -> DataFrame:
-    """Clusters that hold every similar pair: each set joins the first set of each of its buckets."""
+def loose_clusters(nodes: DataFrame) -> DataFrame:
+    """Clusters that hold every similar pair of ``nodes`` (``node``, ``bands``, ``minima``) that shares a bucket.
+
+    The first set of each bucket leads it.  Sets whose minima agree with the leader's at least loosely are linked to
+    it, and those that agree ``CLOSE``-ly leave the bucket: whatever is similar to them agrees loosely with the leader
+    too.  The rest choose twice as many leaders each round, until none is left.  So sets that share a bucket
+    by chance, as texts with common passages do, hide no similar pair behind a leader unlike both.
+    """
     keyed = nodes.select("node", F.explode("bands").alias("bucket"))
-    firsts = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    pairs = keyed.join(firsts.select("bucket", "first"), "bucket").where("node != first").select("node", "first").distinct()
+    shared = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    members = keyed.join(shared.select("bucket"), "bucket", "left_semi").distinct()
     minima = nodes.select("node", "minima")
-    near = (
-        pairs.join(minima, "node")
-        .join(minima.select(F.col("node").alias("first"), F.col("minima").alias("first_minima")), "first")
-        .where(agreement("minima", "first_minima") >= LOOSE)
-    )
-    return connected_components(near.select("node", "first"))
+    links, leaders = None, 1
+    while True:
+        firsts = members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders))).agg(F.min("node").alias("first"))
+        met = settle_compactly(members.join(firsts.select("bucket", "first"), "bucket"))
+        scored = settle_compactly(
+            met.where("node != first").select("node", "first").distinct()
+            .join(minima, "node")
+            .join(minima.select(F.col("node").alias("first"), F.col("minima").alias("first_minima")), "first")
+            .select("node", "first", agreement("minima", "first_minima").alias("agreed"))
+        )
+        near = scored.where(F.col("agreed") >= LOOSE).select("node", "first")
+        links = near if links is None else links.union(near)
+        # A leader meets itself without a score, and leaves.
+        best = met.join(scored, ["node", "first"], "left").groupBy("bucket", "node").agg(F.max(F.coalesce("agreed", F.lit(1.0))).alias("best"))
+        members = settle_compactly(best.where(F.col("best") < CLOSE).select("node", "bucket"))
+        if members.isEmpty():
+            return connected_components(links)
+        leaders *= 2
 
 
 def duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -173,7 +192,7 @@ def duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similar_p
         .groupBy("node")
         .agg(F.min("doc_id").alias("first_id"), F.min("doc_key").alias("doc_key"), F.first("bands").alias("bands"), F.first("minima").alias("minima"))
     )
-    clusters = _loose_clusters(nodes)
+    clusters = loose_clusters(nodes)
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     chosen = settle_compactly(clusters.join(blocks, "component").join(nodes.select("node", "doc_key"), "node"))
     chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_MEMBERS else chosen

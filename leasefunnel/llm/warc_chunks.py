@@ -19,8 +19,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasefunnel.llm.ordering import settle_compactly
-from leasefunnel.session import checkpoint_root, settle
+from leasefunnel.session import checkpoint_root, settle, settle_compactly
 
 LEAST_REVISIT_BYTES = 1000
 CHUNK_BYTES = 1 << 20

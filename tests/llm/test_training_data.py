@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leasefunnel.llm import decontamination, html_text, line_dedup, mixing, near_duplicates, quality_rules, resharding, sensitive_terms, token_counts, warc_chunks
-from leasefunnel.llm.components import connected_components
+from leasefunnel.operators.components import connected_components
 
 DOCS = "doc_id long, text string, source string, doc_key string, size string"
 rng = random.Random(3)
@@ -143,6 +143,14 @@ def test_near_duplicates(docs):
     assert near_duplicates.duplicate_groups(docs.where("false")).count() == 0
 
 
+def test_similar_sets_are_found_behind_an_unlike_leader(spark):
+    # Made-up minima: 1, 2, 4 and 5 share a bucket with the smaller 0 and 3 by chance; 1 is like 2, and 4 like 5.
+    kinds = [b"a" * 160, b"b" * 160, b"b" * 140 + b"x" * 20, b"c" * 160, b"d" * 160, b"d" * 130 + b"y" * 30]
+    nodes = spark.createDataFrame([(bytes([i]), [7, 100 + i], m) for i, m in enumerate(kinds)], "node binary, bands array<long>, minima binary")
+    found = {(r.node[0], r.component[0]) for r in near_duplicates.loose_clusters(nodes).collect()}
+    assert found == {(1, 1), (2, 1), (4, 4), (5, 4)}
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     base = prose(300, 9).split()
     rows = [(i, " ".join([*base[:i], f"new{i}", *base[i + 1 :]])) for i in range(290)]
