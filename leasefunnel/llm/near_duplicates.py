@@ -149,13 +149,14 @@ def loose_clusters(nodes: DataFrame) -> DataFrame:
     """
     keyed = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = keyed.join(shared.select("bucket"), "bucket", "left_semi").distinct()
+    members = keyed.join(shared.select("bucket"), "bucket", "left_semi")
+    # Written as they are: a task that takes over many partitions of a sorted join holds the memory of all of them.
     minima = nodes.select("node", "minima")
     links, leaders = None, 1
     while True:
         firsts = members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders))).agg(F.min("node").alias("first"))
-        met = settle_compactly(members.join(firsts.select("bucket", "first"), "bucket"))
-        scored = settle_compactly(
+        met = settle(members.join(firsts.select("bucket", "first"), "bucket"))
+        scored = settle(
             met.where("node != first").select("node", "first").distinct()
             .join(minima, "node")
             .join(minima.select(F.col("node").alias("first"), F.col("minima").alias("first_minima")), "first")
@@ -165,9 +166,10 @@ def loose_clusters(nodes: DataFrame) -> DataFrame:
         links = near if links is None else links.union(near)
         # A leader meets itself without a score, and leaves.
         best = met.join(scored, ["node", "first"], "left").groupBy("bucket", "node").agg(F.max(F.coalesce("agreed", F.lit(1.0))).alias("best"))
-        members = settle_compactly(best.where(F.col("best") < CLOSE).select("node", "bucket"))
+        members = settle(best.where(F.col("best") < CLOSE).select("node", "bucket"))
         if members.isEmpty():
             return connected_components(links)
+        minima = settle(minima.join(members.select("node").distinct(), "node", "left_semi"))
         leaders *= 2
 
 
