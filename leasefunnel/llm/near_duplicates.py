@@ -27,6 +27,7 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 BANDS, ROWS = 32, 5  # two sets at 80% similarity miss each other in all bands in 3 of a million cases
 LOOSE = 0.4
 CLOSE = 0.7  # minima of two similar sets differ in less than CLOSE - LOOSE of all places
+SPLITS, WIDTH = 8, 6
 BROADCAST_MEMBERS = 500_000  # about 50 MB
 BLOCK = 256
 SKETCH_SCHEMA = "doc_id long, doc_key long, n_shingles long, node binary, bands array<long>, minima binary"
@@ -139,38 +140,48 @@ def _links_within(similar_percent: int):
     return links
 
 
+def _narrowed(members: DataFrame, minima: DataFrame, turn: int) -> DataFrame:
+    """Deal each bucket's members into smaller buckets, one for each of ``SPLITS`` groups of ``WIDTH`` more minima.
+
+    Each turn takes other minima.  Sets at 80% similarity share about two of the smaller buckets on average, sets at
+    half of that hardly ever one.
+    """
+    stride = BANDS * ROWS // SPLITS
+    starts = [1 + stride * i + WIDTH * turn % (stride - WIDTH + 1) for i in range(SPLITS)]
+    keys = F.array(*[F.xxhash64("bucket", F.lit(at), F.substring("minima", at, WIDTH)) for at in starts])
+    return members.join(minima, "node").select("node", F.explode(keys).alias("bucket"))
+
+
 def loose_clusters(nodes: DataFrame) -> DataFrame:
-    """Clusters that hold every similar pair of ``nodes`` (``node``, ``bands``, ``minima``) that shares a bucket.
+    """Clusters that hold every similar pair of ``nodes`` (``node``, ``bands``, ``minima``) that shares buckets.
 
     The first set of each bucket leads it.  Sets whose minima agree with the leader's at least loosely are linked to
     it, and those that agree ``CLOSE``-ly leave the bucket: whatever is similar to them agrees loosely with the leader
-    too.  The rest choose twice as many leaders each round, until none is left.  So sets that share a bucket
-    by chance, as texts with common passages do, hide no similar pair behind a leader unlike both.
+    too.  The rest are dealt into smaller buckets by more of their minima, until no two share one.  So sets that share
+    a bucket by chance, as texts with common passages do, hide no similar pair behind a leader unlike both, and each
+    set is compared with one leader per bucket, however large the bucket is.
     """
-    keyed = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = keyed.join(shared.select("bucket"), "bucket", "left_semi")
     # Written as they are: a task that takes over many partitions of a sorted join holds the memory of all of them.
+    keyed = nodes.select("node", F.explode("bands").alias("bucket"))
     minima = nodes.select("node", "minima")
-    links, leaders = None, 1
+    links, turn = None, 0
     while True:
-        firsts = members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(leaders))).agg(F.min("node").alias("first"))
-        met = settle(members.join(firsts.select("bucket", "first"), "bucket"))
+        firsts = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+        met = settle(keyed.join(firsts.drop("last"), "bucket").where("node != first"))
         scored = settle(
-            met.where("node != first").select("node", "first").distinct()
+            met.select("node", "first").distinct()
             .join(minima, "node")
             .join(minima.select(F.col("node").alias("first"), F.col("minima").alias("first_minima")), "first")
             .select("node", "first", agreement("minima", "first_minima").alias("agreed"))
         )
         near = scored.where(F.col("agreed") >= LOOSE).select("node", "first")
         links = near if links is None else links.union(near)
-        # A leader meets itself without a score, and leaves.
-        best = met.join(scored, ["node", "first"], "left").groupBy("bucket", "node").agg(F.max(F.coalesce("agreed", F.lit(1.0))).alias("best"))
-        members = settle(best.where(F.col("best") < CLOSE).select("node", "bucket"))
-        if members.isEmpty():
+        unlike = scored.where(F.col("agreed") < CLOSE)
+        if unlike.isEmpty():
             return connected_components(links)
-        minima = settle(minima.join(members.select("node").distinct(), "node", "left_semi"))
-        leaders *= 2
+        minima = settle(minima.join(unlike.select("node").distinct(), "node", "left_semi"))
+        keyed = settle(_narrowed(met.join(unlike, ["node", "first"]).select("node", "bucket"), minima, turn))
+        turn += 1
 
 
 def duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
