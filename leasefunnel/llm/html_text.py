@@ -9,6 +9,7 @@ surges to the point where it dives back to nothing.
 from __future__ import annotations
 
 import html
+import itertools
 import re
 
 import pandas as pd
@@ -26,6 +27,15 @@ FURNITURE = {"nav", "footer", "aside", "form", "header", "menu", "dialog"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 MAIN = {"article", "main"}
+CELLS = {"td", "th", "caption"}
+ROWS = {"tr", "tbody", "thead", "tfoot"}
+#: Elements whose end tag may be left out, and the siblings that then end them.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": CELLS | ROWS, "th": CELLS | ROWS, "tr": ROWS, "tbody": ROWS - {"tr"}, "thead": ROWS - {"tr"}, "tfoot": ROWS - {"tr"},
+    "p": set(), "html": set(), "body": set(), "head": {"body"},
+}
+#: Elements that a tag can't end anything beyond; other end tags stay within their table cell.
+BARRIERS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, **dict.fromkeys(CELLS | ROWS, {"table"}), **dict.fromkeys(("table", "body", "html"), {""}), "head": {""}}
 #: First or last words of class, id and role names that mark page furniture.
 MARKS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion", "banner", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal",
@@ -50,11 +60,82 @@ def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
     return False
 
 
+def _tags(page: str) -> list[tuple[int, int, bool, str, str]]:
+    """Start, stop, whether it closes, name and attributes of each tag; comments and opaque elements have no name."""
+    tags, at = [], 0
+    while found := TAG.search(page, at):
+        at, closing, tag = found.end(), bool(found[1]), (found[2] or "").lower()
+        if tag in OPAQUE and not closing:
+            end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
+            at, tag = end.end() if end else len(page), ""
+        if tag in VOID or (tag and not closing and found[0].endswith("/>")):
+            tags.append((found.start(), at, closing, tag, "/"))
+        else:
+            tags.append((found.start(), at, closing, tag, found[3] or ""))
+    return tags
+
+
+def _element_ends(tags: list[tuple[int, int, bool, str, str]]) -> tuple[dict[int, int], set[int]]:
+    """The tag that ends each element, by the place of its start tag, and the elements that lack a needed end tag.
+
+    An element also ends where one around it closes, or where the start of a sibling implies its end.
+    """
+    ends: dict[int, int] = {}
+    unclosed: set[int] = set()
+    open_: list[tuple[int, str]] = []
+
+    def close(depth: int, at: int, own: bool) -> None:
+        for k in range(len(open_) - 1, depth - 1, -1):
+            place, name = open_[k]
+            ends[place] = at
+            if name not in ENDED_BY and not (own and k == depth):
+                unclosed.add(place)
+        del open_[depth:]
+
+    for i, (_, _, closing, tag, attributes) in enumerate(tags):
+        if not tag:
+            continue
+        if tag not in INLINE and tag != "br":
+            k = len(open_) - 1
+            while k >= 0 and open_[k][1] in INLINE:
+                k -= 1
+            if k >= 0 and open_[k][1] == "p" and not (closing and tag == "p"):
+                close(k, i, False)
+        if closing:
+            for k in range(len(open_) - 1, -1, -1):
+                name = open_[k][1]
+                if name == tag:
+                    close(k, i, True)
+                    break
+                if (tag in INLINE and name not in INLINE) or name in BARRIERS.get(tag, CELLS):
+                    break
+        elif attributes != "/":
+            for k in range(len(open_) - 1, -1, -1):
+                name = open_[k][1]
+                if name in BARRIERS.get(tag, {name}):
+                    break
+                if tag in ENDED_BY.get(name, ()):
+                    close(k, i, False)
+            open_.append((i, tag))
+    close(0, len(tags), False)
+    return ends, unclosed
+
+
 def text_lines(page: str) -> list[tuple[str, int, bool]]:
-    """The page's lines outside furniture: text, characters that aren't links, and whether an article holds it."""
+    """The page's lines outside furniture: text, characters that aren't links, and whether an article holds it.
+
+    Furniture without its end tag covers one line only, as what follows may be the main text.  So does furniture that
+    took the end tag of an element around it, if it holds most of the page.  A form around most of the page is none.
+    """
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    linked, anchors, main, skipped, depth, at = 0, 0, 0, "", 0, 0
+    linked, anchors, main, at = 0, 0, 0, 0
+    tags = _tags(page)
+    ends, unclosed = _element_ends(tags)
+    robbed = {tags[i][3] for i in unclosed}
+    stops = [0, *(stop for _, stop, *_ in tags)]
+    starts = [*(start for start, *_ in tags), len(page)]
+    written = [0, *itertools.accumulate(len(page[a:b].strip()) for a, b in zip(stops, starts))]
 
     def end_line(closed: bool = False) -> None:
         nonlocal linked
@@ -67,43 +148,34 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
             parts.clear()
         linked = 0
 
-    while found := TAG.search(page, at):
-        if not skipped and found.start() > at:
-            parts.append(page[at : found.start()])
-            linked += (found.start() - at) * (anchors > 0)
-        at = found.end()
-        closing, tag = found[1], (found[2] or "").lower()
+    i = 0
+    while i < len(tags):
+        start, stop, closing, tag, attributes = tags[i]
+        if start > at:
+            parts.append(page[at:start])
+            linked += (start - at) * (anchors > 0)
+        at, place, i = stop, i, i + 1
         if not tag:
             continue
-        if tag in OPAQUE and not closing:
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-            if depth == 0 or (skipped == "p" and tag not in INLINE and tag != "br"):
-                skipped, depth = "", 0
-                if closing or tag == "p":
-                    if tag != "p" or closing:
-                        continue
-            else:
-                continue
         if tag not in INLINE:
-            end_line(closed=bool(closing))
+            end_line(closed=closing)
         if closing:
             anchors -= tag == "a" and anchors > 0
             main -= tag in MAIN and main > 0
-        elif tag not in VOID and not found[0].endswith("/>"):
-            if _is_furniture(tag, found[3] or "", main > 0):
+        elif attributes != "/":
+            end = ends[place]
+            most = 2 * (written[end + 1] - written[place + 1]) > written[-1]
+            if _is_furniture(tag, attributes, main > 0) and not (tag == "form" and most):
                 end_line()
                 lines.append(("", 0, main > 0))
-                skipped, depth = tag, 1
+                if place in unclosed or (most and tag in robbed):
+                    end = next((k for k in range(i, end) if tags[k][3] and tags[k][3] not in INLINE), end)
+                own = end < len(tags) and tags[end][2] and tags[end][3] == tag and place not in unclosed
+                at, i = (tags[end][1], end + 1) if own else (starts[end], end)
             else:
                 anchors = 1 if tag == "a" else anchors
                 main += tag in MAIN
-    if not skipped:
-        parts.append(page[at:])
+    parts.append(page[at:])
     end_line()
     return lines
 

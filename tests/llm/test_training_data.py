@@ -44,6 +44,20 @@ def test_page_text_leaves_out_furniture():
     assert html_text.main_text(plain) == " ".join(["word"] * 40 + ["text"] * 40)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<ul><li class="menu-item">A<li class="menu-item">B</ul><article><p>{}</article>',
+        '<body><div class="ad">Buy<article><p>{}</p></article></body>',
+        '<body><div><div class="ad">Buy<p>{}</p></div></body>',
+        "<body><form><nav>Home</nav><div><p>{}</p></div></form></body>",
+        '<table><tr><td class="menu">Home<td><p>{}</table>',
+    ],
+)
+def test_page_text_goes_on_after_furniture(page):
+    assert html_text.main_text(page.format(prose(60, 4))) == prose(60, 4)
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é\r\n\r\n" + "x" * 5000
     pages = [(1, "http://a", big), (2, None, big), (3, "http://c", None), (4, "http://d e", "small"), (5, "http://e", "small"), (None, "u", "y")]
