@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WINDOW = 3
-SURGE_CHARS = 86  # on pages that don't mark their article; shorter texts there are captions and labels
+SURGE_CHARS = 86  # shorter texts are captions and labels
+ARTICLE_WEIGHT = 8  # lets short first lines of an article surge
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>?""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content is never text for readers.
@@ -180,16 +181,35 @@ def text_lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
+def _weighted(lines: list[tuple[str, int, bool]]) -> list[tuple[str, float]]:
+    """Text and weighted length of each line, with gaps where articles meet other text.
+
+    Lines in articles weigh more, but lines on the side that holds less of the page's text weigh less, be it the
+    articles (teasers beside the main text) or the rest.  Lines of links only count in articles.
+    """
+    own = [1 + sum(n for _, n, inside in lines if inside == side) for side in (False, True)]
+    weights = [min(1, own[0] / own[1]) ** 3, ARTICLE_WEIGHT * min(1, own[1] / own[0]) ** 3]
+    if not any(inside and text for text, _, inside in lines):
+        weights = [1, 1]
+    weighted: list[tuple[str, float]] = []
+    before, gap = False, 0
+    for text, n, inside in lines:
+        if inside != before:
+            weighted += [("", 0)] * WINDOW
+        gap = 0 if text else gap + 1
+        if not inside or gap < WINDOW:  # adverts and figures in a row don't end an article
+            weighted.append((text, weights[inside] * (len(text) if inside else n * (2 * n >= len(text)))))
+        before = inside
+    return weighted
+
+
 def main_text(page: str | None) -> str:
     """The main text of an HTML page, its blocks joined by one space; empty if there is none."""
-    lines = text_lines(page or "")
-    marked = any(inside and text for text, _, inside in lines)
-    # Where the page marks its article, all text there counts and nothing else; else links don't count.
-    lengths = [len(text) * inside if marked else (n if 2 * n >= len(text) else 0) for text, n, inside in lines]
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    surge = 0 if marked else min(SURGE_CHARS, max(sums, default=0) - 1)
+    lines = _weighted(text_lines(page or ""))
+    sums = [sum(length for _, length in lines[i : i + WINDOW]) for i in range(len(lines))]
+    surge = min(SURGE_CHARS, max(sums, default=0) - 1)
     kept, inside = [], False
-    for (text, _, _), length, total in zip(lines, lengths, sums):
+    for (text, length), total in zip(lines, sums):
         inside = total > 0 and (inside or total > surge)
         if inside and length:
             kept.append(text)

@@ -44,6 +44,15 @@ def test_page_text_leaves_out_furniture():
     assert html_text.main_text(plain) == " ".join(["word"] * 40 + ["text"] * 40)
 
 
+def test_main_text_beside_article_teasers():
+    body = [prose(40, i) for i in range(6)]
+    teasers = "".join(f'<article><h3><a href="/{i}">More {i}</a></h3><p>{prose(12, 20 + i)}</p></article>' for i in range(4))
+    page = f"<body><div>{''.join(f'<p>{p}</p>' for p in body)}</div>{{}}</body>"
+    assert html_text.main_text(page.format(teasers)) == html_text.main_text(page.format("")) == " ".join(body)
+    adverts = '<div class="ad">Buy</div>' * 5
+    assert html_text.main_text(f"<article><h1>News</h1><p>{body[0]}</p>{adverts}<p>End.</p></article>") == f"News {body[0]} End."
+
+
 @pytest.mark.parametrize(
     "page",
     [
