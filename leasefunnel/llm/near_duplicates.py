@@ -140,31 +140,45 @@ def _links_within(similar_percent: int):
     return links
 
 
-def _narrowed(members: DataFrame, minima: DataFrame, turn: int) -> DataFrame:
+def _smaller_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = np.arange(batch.num_rows)
+        minima = np.frombuffer(b"".join(batch.column("minima").to_pylist()), np.uint8).reshape(len(rows), -1)
+        bucket = batch.column("bucket").to_numpy().view(np.uint64)
+        for split in range(SPLITS):
+            picks = (bucket ^ (bucket >> np.uint64(31))) * MIX + np.uint64(split)
+            picks = (picks ^ (picks >> np.uint64(29))) * MIX
+            picks ^= picks >> np.uint64(32)
+            key = picks
+            for i in range(WIDTH):
+                place = (picks >> np.uint64(10 * i) & np.uint64(1023)) % np.uint64(BANDS * ROWS)
+                key = (key ^ (key >> np.uint64(31))) * MIX + minima[rows, place.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(key.view(np.int64))], ["node", "bucket"])
+
+
+def _narrowed(members: DataFrame, minima: DataFrame) -> DataFrame:
     """Deal each bucket's members into smaller buckets, one for each of ``SPLITS`` groups of ``WIDTH`` more minima.
 
-    Each turn takes other minima.  Sets at 80% similarity share about two of the smaller buckets on average, sets at
-    half of that hardly ever one.
+    The bucket's own hash picks the minima, so a pair missed in one bucket can still meet in each other one it shares.
+    Sets at 80% similarity share about two of the smaller buckets on average, sets at half of that hardly ever one.
     """
-    stride = BANDS * ROWS // SPLITS
-    starts = [1 + stride * i + WIDTH * turn % (stride - WIDTH + 1) for i in range(SPLITS)]
-    keys = F.array(*[F.xxhash64("bucket", F.lit(at), F.substring("minima", at, WIDTH)) for at in starts])
-    return members.join(minima, "node").select("node", F.explode(keys).alias("bucket"))
+    return members.join(minima, "node").select("node", "bucket", "minima").mapInArrow(_smaller_buckets, "node binary, bucket long")
 
 
 def loose_clusters(nodes: DataFrame) -> DataFrame:
-    """Clusters that hold every similar pair of ``nodes`` (``node``, ``bands``, ``minima``) that shares buckets.
+    """Clusters that hold the similar pairs of ``nodes`` (``node``, ``bands``, ``minima``) that share buckets.
 
     The first set of each bucket leads it.  Sets whose minima agree with the leader's at least loosely are linked to
     it, and those that agree ``CLOSE``-ly leave the bucket: whatever is similar to them agrees loosely with the leader
     too.  The rest are dealt into smaller buckets by more of their minima, until no two share one.  So sets that share
-    a bucket by chance, as texts with common passages do, hide no similar pair behind a leader unlike both, and each
-    set is compared with one leader per bucket, however large the bucket is.
+    a bucket by chance, as texts with common passages do, seldom hide a similar pair behind a leader unlike both: a pair
+    at 80% similarity is missed in 9% of such buckets, independently in each that it shares, about ten.  Each set is
+    compared with one leader per bucket, however large the bucket is.
     """
     # Written as they are: a task that takes over many partitions of a sorted join holds the memory of all of them.
     keyed = nodes.select("node", F.explode("bands").alias("bucket"))
     minima = nodes.select("node", "minima")
-    links, turn = None, 0
+    links = None
     while True:
         firsts = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
         met = settle(keyed.join(firsts.drop("last"), "bucket").where("node != first"))
@@ -180,8 +194,7 @@ def loose_clusters(nodes: DataFrame) -> DataFrame:
         if unlike.isEmpty():
             return connected_components(links)
         minima = settle(minima.join(unlike.select("node").distinct(), "node", "left_semi"))
-        keyed = settle(_narrowed(met.join(unlike, ["node", "first"]).select("node", "bucket"), minima, turn))
-        turn += 1
+        keyed = settle(_narrowed(met.join(unlike, ["node", "first"]).select("node", "bucket"), minima))
 
 
 def duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:

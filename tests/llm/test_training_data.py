@@ -174,6 +174,21 @@ def test_similar_sets_are_found_behind_an_unlike_leader(spark):
     assert found == {(1, 1), (2, 1), (4, 4), (5, 4)}
 
 
+def test_pairs_behind_unlike_leaders_are_found(spark):
+    # Made-up minima: each pair agrees in 80 to 85% of them and shares ten buckets, all led by a set unlike both.
+    numbers, rows = random.Random(11), []
+    for pair in range(300):
+        leader, one = numbers.randbytes(160), numbers.randbytes(160)
+        changed = set(numbers.sample(range(160), 24 + pair % 9))
+        other = bytes(b ^ 1 if i in changed else b for i, b in enumerate(one))
+        buckets = list(range(10 * pair, 10 * pair + 10))
+        rows += [(bytes([kind]) + pair.to_bytes(2), buckets, minima) for kind, minima in enumerate((leader, one, other))]
+    nodes = spark.createDataFrame(rows, "node binary, bands array<long>, minima binary")
+    found = {bytes(r.node): bytes(r.component) for r in near_duplicates.loose_clusters(nodes).collect()}
+    pairs = [[bytes([kind]) + pair.to_bytes(2) for kind in (1, 2)] for pair in range(300)]
+    assert [found.get(a) == found.get(b) == a for a, b in pairs] == [True] * 300
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     base = prose(300, 9).split()
     rows = [(i, " ".join([*base[:i], f"new{i}", *base[i + 1 :]])) for i in range(290)]
