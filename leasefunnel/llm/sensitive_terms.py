@@ -26,7 +26,6 @@ FORMS = {
 ANY_FORM = r"@|\+[0-9]|[0-9]\.[0-9]+\.[0-9]|[0-9](?:[\x20-]?[0-9]){11}"
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 TERM = r"\p{L}{3,}+"
-CONTEXT_CHARS = 160
 LEAST_TEXTS = 3  # different texts that must show term and entity together
 DISCLOSURE = 0.9
 RESULTS = ["spans", "safe_text"]
@@ -44,7 +43,7 @@ def _is_valid(kind: Column, found: Column) -> Column:
 
 
 def _located(texts: DataFrame, forms: list[tuple[str, Column]]) -> DataFrame:
-    """Every match of ``forms`` in ``text``: ``kind``, ``rank``, ``found``, ``start``, ``stop`` and the text around.
+    """Every match of ``forms`` in ``text``: ``kind``, ``rank``, ``found``, ``start`` and ``stop``.
 
     The pieces between matches give the positions, as running sums of lengths.
     """
@@ -65,32 +64,36 @@ def _located(texts: DataFrame, forms: list[tuple[str, Column]]) -> DataFrame:
         lambda found, i: F.struct(
             found.alias("found"),
             F.length(F.get("gaps", i)).alias("gap"),
-            F.concat_ws(
-                " \n ",
-                F.when(F.length(F.get("gaps", i)) > CONTEXT_CHARS, F.regexp_replace(F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)), r"^\p{L}+", "")).otherwise(F.get("gaps", i)),
-                F.when(F.length(F.get("gaps", i + 1)) > CONTEXT_CHARS, F.regexp_replace(F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS)), r"\p{L}+$", "")).otherwise(F.get("gaps", i + 1)),
-            ).alias("around"),
         ),
     )
     rows = each.select("doc_key", "text_key", "rank", "kind", F.posexplode_outer(near).alias("at", "near"))
     so_far = Window.partitionBy("doc_key", "rank").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     stop = F.sum(F.col("near.gap") + F.length("near.found")).over(so_far)
     return rows.withColumn("stop", stop).select(
-        "doc_key", "text_key", "rank", "kind", "near.found", "near.around", (F.col("stop") - F.length("near.found")).alias("start"), "stop"
+        "doc_key", "text_key", "rank", "kind", "near.found", (F.col("stop") - F.length("near.found")).alias("start"), "stop"
     )
 
 
-def revealing_terms(entities: DataFrame, words: DataFrame, n_texts: int) -> DataFrame:
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
+def revealing_terms(entities: DataFrame, texts: DataFrame, words: DataFrame, n_texts: int) -> DataFrame:
     """Terms that disclose an entity: one column, ``term``.
 
-    ``entities`` has ``text_key``, ``entity`` and ``around``; ``words`` has ``text_key`` and each ``term`` of each
-    text.  Copies of a text count once.
+    ``entities`` has ``doc_key``, ``text_key`` and ``entity``; ``texts`` has ``doc_key``, ``text_key`` and ``text``;
+    ``words`` has ``text_key`` and each ``term`` of each text.  Term and entity occur together if one text has both,
+    however far apart; the parts of an address are no terms beside it.  Copies of a text count once.
     """
-    pairs = entities.select("text_key", "entity", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(TERM), F.lit(0)))).alias("term"))
-    together = pairs.distinct().groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
+    once = entities.select("text_key", "entity").distinct()
+    known = settle_compactly(once.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_TEXTS))
+    first = entities.groupBy("text_key").agg(F.min("doc_key").alias("doc_key"))
+    holders = once.join(known, "entity").groupBy("text_key").agg(F.collect_list("entity").alias("entities")).join(first, "text_key")
+    held = texts.join(holders.drop("text_key"), "doc_key").dropDuplicates(["doc_key"])
+    pairs = held.select("entities", F.explode(_terms(F.regexp_replace("text", FORMS["email"], " "))).alias("term"))
+    together = pairs.select("term", F.explode("entities").alias("entity")).groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
     together = settle_compactly(together)
     apart = words.join(together.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    known = entities.select("text_key", "entity").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     scored = together.join(apart, "term").join(known, "entity")
     rarity = F.log(F.lit(float(n_texts)) / F.col("with_entity"))
     information = F.log(F.col("both") * F.lit(float(n_texts)) / (F.col("with_term") * F.col("with_entity")))
@@ -113,10 +116,9 @@ def find_personal_data(docs: DataFrame, columns: list[str] | None = None) -> Dat
     located = _located(suspects, [(kind, F.lit(form)) for kind, form in FORMS.items()])
     found = settle_compactly(located.where(_is_valid(F.col("kind"), F.col("found"))))
     entity = F.concat_ws(":", "kind", F.when(F.col("kind") == "email", F.lower("found")).otherwise(F.regexp_replace("found", r"[\x20()-]", "")))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    words = texts.select("doc_key", "text_key", F.explode_outer(terms).alias("term"))
+    words = texts.select("doc_key", "text_key", F.explode_outer(_terms(F.col("text"))).alias("term"))
     n_texts = texts.agg(F.approx_count_distinct("text_key", 0.01)).first()[0]
-    revealing = settle_compactly(revealing_terms(found.withColumn("entity", entity), words.select("text_key", "term"), n_texts))
+    revealing = settle_compactly(revealing_terms(found.withColumn("entity", entity), texts, words.select("text_key", "term"), n_texts))
     told = words.join(revealing, "term", "left_semi").groupBy("doc_key").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
     form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
     telling = texts.dropDuplicates(["doc_key"]).join(told, "doc_key")

@@ -203,3 +203,11 @@ def test_personal_data_and_what_reveals_it(spark):
     found = {r.doc_id: r for r in sensitive_terms.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[60].safe_text == "call [phone], pay [card] at [ip] not 10.0.0.999"
     assert found[61].safe_text == "ask [term]" and found[62].spans == [] and found[63].spans == [] and not found[20].spans
+
+
+def test_terms_far_from_what_they_reveal(spark):
+    # Made-up letters: a name at the head, an address in the signature, and more than a page between them.
+    rows = [(i, f"Thunderbird greets you. {prose(300, i)} 12 {prose(300, i + 50)} jo@mail.example.com") for i in range(4)]
+    rows += [(10 + i, prose(600, 100 + i)) for i in range(40)] + [(61, "ask Thunderbird")]
+    found = sensitive_terms.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("doc_id = 61").first().safe_text == "ask [term]"
