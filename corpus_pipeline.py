@@ -37,8 +37,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the shard and slot they go to."""
-    return resharding.reshard(docs, resharding.arrival_shard())
+    """Documents in their new shards' files, with shard and slot."""
+    return resharding.move_documents(resharding.reshard(docs, resharding.arrival_shard()))
 
 
 STAGES = [

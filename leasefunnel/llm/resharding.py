@@ -9,11 +9,13 @@ of those sizes.  Only shards that gain or lose bytes need new files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasefunnel.llm.ordering import block_totals, packed, shuffled, with_running_totals
-from leasefunnel.session import settle_compactly
+from leasefunnel.session import checkpoint_root, settle, settle_compactly
 
 SHARDS = 16
 RESULTS = ["size", "old_shard", "shard", "slot"]
@@ -116,6 +118,15 @@ def rewrite_affected_shards(placed: DataFrame, folder: str) -> list[int]:
     return affected
 
 
+def move_documents(placed: DataFrame) -> DataFrame:
+    """Write new files for the shards of ``placed`` that change; return its rows from the files that now hold them."""
+    spark, placed = placed.sparkSession, settle(placed)
+    folder = f"{checkpoint_root(spark)}/shards/{uuid.uuid4().hex}"
+    affected = rewrite_affected_shards(placed, folder)
+    moved = spark.read.schema(placed.schema).parquet(folder)
+    return placed.where(~F.col("shard").isin(affected)).unionByName(moved)
+
+
 def arrival_shard(shards: int = SHARDS) -> str:
     """SQL for the shard a document arrives in: each source delivers to one shard, which leaves them uneven."""
     return f"pmod(xxhash64(source), {shards})"
@@ -124,11 +135,10 @@ def arrival_shard(shards: int = SHARDS) -> str:
 def shard_report(spark: SparkSession, folder: str) -> DataFrame:
     """New shard and slot of every row of the table ``documents``, which arrives in one shard per source."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    return reshard(docs.withColumn("text_crc32", checksum), arrival_shard(), columns=["doc_id", "text_crc32"]).select(
+    return move_documents(reshard(docs, arrival_shard(), columns=["doc_id", "text"])).select(
         "doc_id",
         "size",
-        "text_crc32",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -6,6 +6,8 @@ import hashlib
 import io
 import itertools
 import random
+import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +103,16 @@ def test_shards_are_even_and_slots_gapless(spark, docs, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/shards").count() == sum(r.shard in affected for r in rows)
 
 
+def test_moved_documents_come_from_new_shard_files(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    report = resharding.shard_report(spark, str(tmp_path))
+    texts = sorted(zlib.crc32((r.text or "").encode()) for r in docs.collect())
+    rows = report.collect()
+    assert sorted(r.text_crc32 for r in rows) == texts
+    written = {int(found[1]) for name in report.inputFiles() if (found := re.search("/shards/.*/shard=([0-9]+)/", name))}
+    assert written and written >= {r.shard for r in rows if r.shard != r.old_shard}
+
+
 def test_benchmark_passages(spark, docs):
     words = prose(200, 1).split()
     benchmark = spark.createDataFrame([(7, " ".join(words[50:70]).upper()), (8, "ONE, two"), (9, None), (10, "É " * 13)], "item_id long, text string")
