@@ -11,6 +11,7 @@ merge joins of sorted streams, and no task looks anything up in a table of all c
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from leasefunnel.session import settle
 
 MOST_WORDS, LEAST_COUNT, COVERED_PERCENT, TOP = 3, 10, 50, 2000
 NO_LANGUAGE = "und"
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000  # of one language, counted at once
 CAPITALS, SMALL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 STOPS = b".,;:!?\n\x0b\x0c\r"
 TO_WORDS = bytes.maketrans(CAPITALS + STOPS, SMALL + b"." * len(STOPS))
@@ -70,45 +71,44 @@ def _packed(run: pa.Table) -> bytes:
 
 
 def _runs(most_words: int, parts: int):
-    def runs_of(texts: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
-        tables, places = [], []
-        for lang, own in texts.items():
-            phrases, counts, keys = phrase_counts(b"\n".join(own), most_words)
-            lang_column = pa.DictionaryArray.from_arrays(pa.array(np.zeros(len(counts), np.int32)), pa.array([lang], pa.string()))
-            tables.append(pa.table({"lang": lang_column.cast(pa.string()), "phrase": phrases, "n": pa.array(counts, pa.int64())}))
-            places.append(((keys ^ (keys >> np.uint64(32))) * SPREAD >> np.uint64(33)) % np.uint64(parts))
-        place = np.concatenate(places)
+    def runs_of(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+        phrases, counts, keys = phrase_counts(b"\n".join(texts), most_words)
+        place = ((keys ^ (keys >> np.uint64(32))) * SPREAD >> np.uint64(33)) % np.uint64(parts)
         order = np.argsort(place, kind="stable")
-        dealt = pa.concat_tables(tables).take(pa.array(order))
         present, starts = np.unique(place[order], return_index=True)
-        ends = [*starts[1:], len(order)]
-        packed = [_packed(dealt.slice(a, b - a).combine_chunks()) for a, b in zip(starts, ends)]
-        yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), pa.array(packed, pa.binary())], ["part", "run"])
+        dealt = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+        packed = [_packed(pa.table({"phrase": phrases.take(pa.array(own)), "n": counts[own]})) for own in dealt]
+        columns = [pa.array(present.astype(np.int32)), pa.array([lang] * len(packed), pa.string()), pa.array(packed, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["part", "lang", "run"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
-        held = 0
+        held: Counter[str] = Counter()
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
                 waiting.setdefault(lang, []).append(text.as_py())
-                held += len(waiting[lang][-1])
-                if held >= CHUNK_BYTES:
-                    yield from runs_of(waiting)
-                    waiting, held = {}, 0
-        if waiting:
-            yield from runs_of(waiting)
+                held[lang] += len(waiting[lang][-1])
+                full = [lang] if held[lang] >= CHUNK_BYTES else list(waiting) if held.total() >= 8 * CHUNK_BYTES else []
+                for done in full:
+                    yield runs_of(done, waiting.pop(done))
+                    del held[done]
+        while waiting:
+            yield runs_of(*waiting.popitem())
 
     return count
 
 
 def _merged(least_count: int):
     def merge(part: pa.Table) -> pa.Table:
-        """Add up the runs of one part and keep the frequent phrases and each language's number of words."""
-        total = None
-        runs = [pa.ipc.open_stream(run.as_buffer()).read_all() for run in part["run"]]
-        total = pa.concat_tables(runs).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
-        kept = total.filter(pc.or_(pc.greater_equal(total["n_sum"], least_count), pc.equal(total["phrase"], "")))
-        return pa.table({"lang": kept["lang"], "phrase": kept["phrase"].cast(pa.string()), "n": kept["n_sum"]})
+        """Add up each language's runs of one part; keep the frequent phrases and the number of words."""
+        found = []
+        for lang in part["lang"].unique().to_pylist():
+            own = part["run"].filter(pc.equal(part["lang"], lang))
+            runs = pa.concat_tables([pa.ipc.open_stream(run.as_buffer()).read_all() for run in own])
+            total = runs.group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+            kept = total.filter(pc.or_(pc.greater_equal(total["n_sum"], least_count), pc.equal(total["phrase"], "")))
+            found.append(pa.table({"lang": pa.array([lang] * len(kept), pa.string()), "phrase": kept["phrase"].cast(pa.string()), "n": kept["n_sum"]}))
+        return pa.concat_tables(found)
 
     return merge
 
@@ -120,7 +120,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least_count:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.where("text IS NOT NULL").select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    runs = texts.mapInArrow(_runs(most_words, parts), "part int, run binary")
+    runs = texts.mapInArrow(_runs(most_words, parts), "part int, lang string, run binary")
     return runs.groupBy("part").applyInArrow(_merged(least_count), "lang string, phrase string, n long")
 
 
