@@ -78,23 +78,31 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def revealing_terms(entities: DataFrame, texts: DataFrame, words: DataFrame, n_texts: int) -> DataFrame:
+def revealing_terms(entities: DataFrame, texts: DataFrame, n_texts: int) -> DataFrame:
     """Terms that disclose an entity: one column, ``term``.
 
-    ``entities`` has ``doc_key``, ``text_key`` and ``entity``; ``texts`` has ``doc_key``, ``text_key`` and ``text``;
-    ``words`` has ``text_key`` and each ``term`` of each text.  Term and entity occur together if one text has both,
-    however far apart; the parts of an address are no terms beside it.  Copies of a text count once.
+    ``entities`` has ``doc_key``, ``text_key`` and ``entity``; ``texts`` has ``doc_key``, ``text_key`` and ``text``.
+    Term and entity occur together if one text has both, however far apart; the parts of an address are no terms
+    beside it.  Copies of a text count once.
+
+    A term in more texts than ``reach`` allows can't disclose the entity even if it occurs with all of its texts, so
+    common words are dropped by their counts before any term is paired with an entity.
     """
     once = entities.select("text_key", "entity").distinct()
     known = settle_compactly(once.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_TEXTS))
+    reach = lambda count: 1.001 * F.pow(count, F.lit(DISCLOSURE)) * float(n_texts) ** (1 - DISCLOSURE)
+    furthest = known.agg(reach(F.max("with_entity"))).first()[0] or 0.0
+    different = texts.select("text_key", "text").dropDuplicates(["text_key"])
+    counts = different.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    rare = settle_compactly(counts.where(F.col("with_term").between(LEAST_TEXTS, furthest)))
     first = entities.groupBy("text_key").agg(F.min("doc_key").alias("doc_key"))
-    holders = once.join(known, "entity").groupBy("text_key").agg(F.collect_list("entity").alias("entities")).join(first, "text_key")
-    held = texts.join(holders.drop("text_key"), "doc_key").dropDuplicates(["doc_key"])
-    pairs = held.select("entities", F.explode(_terms(F.regexp_replace("text", FORMS["email"], " "))).alias("term"))
-    together = pairs.select("term", F.explode("entities").alias("entity")).groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
-    together = settle_compactly(together)
-    apart = words.join(together.select("term").distinct(), "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    scored = together.join(apart, "term").join(known, "entity")
+    holders = settle_compactly(
+        once.join(known, "entity").groupBy("text_key").agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities")).join(first, "text_key")
+    )
+    held = texts.where(F.col("text").rlike(ANY_FORM)).join(holders.drop("text_key"), "doc_key").dropDuplicates(["doc_key"])
+    pairs = held.select("entities", F.explode(_terms(F.regexp_replace("text", FORMS["email"], " "))).alias("term")).join(rare, "term")
+    near = pairs.select("term", "with_term", F.inline("entities")).where(F.col("with_term") <= reach(F.col("with_entity")))
+    scored = near.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_TEXTS)
     rarity = F.log(F.lit(float(n_texts)) / F.col("with_entity"))
     information = F.log(F.col("both") * F.lit(float(n_texts)) / (F.col("with_term") * F.col("with_entity")))
     return scored.where(information >= rarity * DISCLOSURE).select("term").distinct()
@@ -116,12 +124,14 @@ def find_personal_data(docs: DataFrame, columns: list[str] | None = None) -> Dat
     located = _located(suspects, [(kind, F.lit(form)) for kind, form in FORMS.items()])
     found = settle_compactly(located.where(_is_valid(F.col("kind"), F.col("found"))))
     entity = F.concat_ws(":", "kind", F.when(F.col("kind") == "email", F.lower("found")).otherwise(F.regexp_replace("found", r"[\x20()-]", "")))
-    words = texts.select("doc_key", "text_key", F.explode_outer(_terms(F.col("text"))).alias("term"))
     n_texts = texts.agg(F.approx_count_distinct("text_key", 0.01)).first()[0]
-    revealing = settle_compactly(revealing_terms(found.withColumn("entity", entity), texts, words.select("text_key", "term"), n_texts))
-    told = words.join(revealing, "term", "left_semi").groupBy("doc_key").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
+    revealing = settle_compactly(revealing_terms(found.withColumn("entity", entity), texts, n_texts))
+    words = texts.select("doc_key", F.explode(_terms(F.col("text"))).alias("term"))
+    told = settle_compactly(
+        words.join(revealing, "term", "left_semi").groupBy("doc_key").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
+    )
     form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
-    telling = texts.dropDuplicates(["doc_key"]).join(told, "doc_key")
+    telling = texts.join(told, "doc_key").dropDuplicates(["doc_key"])
     spans = found.select("doc_key", "start", "rank", "kind", "stop").union(
         _located(telling, [("term", form)]).select("doc_key", "start", F.lit(len(FORMS)).alias("rank"), "kind", "stop")
     )
