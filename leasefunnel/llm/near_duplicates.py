@@ -170,7 +170,8 @@ def loose_clusters(nodes: DataFrame) -> DataFrame:
 
     The first set of each bucket leads it.  Sets whose minima agree with the leader's at least loosely are linked to
     it, and those that agree ``CLOSE``-ly leave the bucket: whatever is similar to them agrees loosely with the leader
-    too.  The rest are dealt into smaller buckets by more of their minima, until no two share one.  So sets that share
+    too.  The rest are dealt into smaller buckets by more of their minima, until no two share one; a bucket whose rest
+    already belongs to one cluster is done, for pairs within a cluster are compared anyway.  So sets that share
     a bucket by chance, as texts with common passages do, seldom hide a similar pair behind a leader unlike both: a pair
     at 80% similarity is missed in 9% of such buckets, independently in each that it shares, about ten.  Each set is
     compared with one leader per bucket, however large the bucket is.
@@ -190,11 +191,16 @@ def loose_clusters(nodes: DataFrame) -> DataFrame:
         )
         near = scored.where(F.col("agreed") >= LOOSE).select("node", "first")
         links = near if links is None else links.union(near)
+        clusters = connected_components(links)
         unlike = scored.where(F.col("agreed") < CLOSE)
-        if unlike.isEmpty():
-            return connected_components(links)
-        minima = settle(minima.join(unlike.select("node").distinct(), "node", "left_semi"))
-        keyed = settle(_narrowed(met.join(unlike, ["node", "first"]).select("node", "bucket"), minima))
+        rest = met.join(unlike, ["node", "first"]).join(clusters, "node", "left")
+        rest = settle(rest.select("node", "bucket", F.coalesce("component", "node").alias("component")))
+        apart = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        rest = settle(rest.join(apart.select("bucket"), "bucket", "left_semi").select("node", "bucket"))
+        if rest.isEmpty():
+            return clusters
+        minima = settle(minima.join(rest.select("node").distinct(), "node", "left_semi"))
+        keyed = settle(_narrowed(rest, minima))
 
 
 def duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
