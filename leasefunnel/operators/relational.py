@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,13 +97,30 @@ def number_stored(stored: DataFrame, order: Sequence[str], row: str, id_column:
     return stored.join(numbers, row).drop(row)
 
 
-def spread_left_join(rows: DataFrame, small: DataFrame, on: Column, spread_by: Sequence[str], copies: int = 32) -> DataFrame:
+def with_next_row(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the row that follows in ``order`` as a struct ``name``; NULL for the last row.
+
+    Each range finds successors within itself; its last row takes the first row of the next range that has any, from a
+    table with one row per range.  Rows of one key may thus spread over any number of ranges.
+    """
+    row = F.struct(*df.columns)
+    positions = ranged_positions(df, order)
+    within = positions.withColumn(name, F.lead(row).over(Window.partitionBy("_pid").orderBy("_local")))
+    firsts = positions.groupBy("_pid").agg(F.min_by(row, "_local").alias("row")).orderBy("_pid").collect()
+    schema = T.StructType().add("_pid", T.LongType()).add("_next", T.StructType(df.schema.fields))
+    carried = df.sparkSession.createDataFrame([(a["_pid"], b["row"]) for a, b in zip(firsts, firsts[1:])], schema)
+    joined = within.join(F.broadcast(carried), "_pid", "left")
+    return joined.select(*df.columns, F.coalesce(name, "_next").alias(name))
+
+
+def spread_left_join(rows: DataFrame, small: DataFrame, on: Column, spread_by: Sequence[str], copies: int | None = None) -> DataFrame:
     """Left join ``rows`` with a small table on ``on``, however many rows share one key.
 
-    Each key's rows are dealt over ``copies`` places by a hash of ``spread_by``,
-    and the small table is repeated at each place.  A key that holds a third of
+    Each key's rows are dealt over ``copies`` places (default: as many as a shuffle has partitions) by a hash of
+    ``spread_by``, and the small table is repeated at each place.  A key that holds a third of
     all rows, or NULL in most of them, is thus shuffled to many tasks.
     """
+    copies = copies or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.withColumn("_place", F.pmod(F.xxhash64(*spread_by), F.lit(copies)))
     repeated = small.withColumn("_at", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
     return dealt.join(repeated, on & (F.col("_place") == F.col("_at")), "left").drop("_place", "_at")

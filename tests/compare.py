@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "lead", "deal", "deal_task", "deal_comment", "area", "area_deal", "mall", "group", "user", "user_access",
+    "lead", "deal", "deal_task", "deal_comment", "area", "area_deal", "mall", "group", "user", "user_access", "area_deal_change",
 )
 
 
