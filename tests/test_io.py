@@ -188,3 +188,17 @@ def test_failed_refresh_keeps_previous_release(spark, tiny, tmp_path):
     with pytest.raises(Exception):
         refresh_marts(spark, broken, root)
     assert MartStore(spark, root).current_version() == v1
+
+
+def test_tables_are_replaced_together_or_not_at_all(spark):
+    url = "jdbc:derby:memory:leasefunnel_replace_test;create=true"
+    write = lambda df, name: df.write.format("jdbc").options(url=url, dbtable=f'"{name}"').mode("overwrite").save()
+    first, second = spark.range(5), spark.range(7).select((F.col("id") + 100).alias("id"))
+    write(first, "a")
+    write(first, "b")
+    count = lambda name: jdbc.read_table(spark, url, name).agg(F.count("*"), F.max("id")).first()
+    jdbc.replace_tables({"a": second, "b": second}, url)
+    assert tuple(count("a")) == tuple(count("b")) == (7, 106)
+    with pytest.raises(Exception, match="missing"):
+        jdbc.replace_tables({"a": first, "missing": first}, url)
+    assert tuple(count("a")) == tuple(count("b")) == (7, 106)
