@@ -179,7 +179,7 @@ def loose_clusters(nodes: DataFrame) -> DataFrame:
     # Written as they are: a task that takes over many partitions of a sorted join holds the memory of all of them.
     keyed = nodes.select("node", F.explode("bands").alias("bucket"))
     minima = nodes.select("node", "minima")
-    links = None
+    links = clusters = None
     while True:
         firsts = keyed.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
         met = settle(keyed.join(firsts.drop("last"), "bucket").where("node != first"))
@@ -191,14 +191,15 @@ def loose_clusters(nodes: DataFrame) -> DataFrame:
         )
         near = scored.where(F.col("agreed") >= LOOSE).select("node", "first")
         links = near if links is None else links.union(near)
-        clusters = connected_components(links)
+        is_first = clusters is None  # later turns add few links, so the first clusters serve them all
+        clusters = connected_components(links) if is_first else clusters
         unlike = scored.where(F.col("agreed") < CLOSE)
         rest = met.join(unlike, ["node", "first"]).join(clusters, "node", "left")
         rest = settle(rest.select("node", "bucket", F.coalesce("component", "node").alias("component")))
         apart = rest.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
         rest = settle(rest.join(apart.select("bucket"), "bucket", "left_semi").select("node", "bucket"))
         if rest.isEmpty():
-            return clusters
+            return clusters if is_first else connected_components(links)
         minima = settle(minima.join(rest.select("node").distinct(), "node", "left_semi"))
         keyed = settle(_narrowed(rest, minima))
 
