@@ -176,6 +176,10 @@ def collocations(docs: DataFrame, most_words: int = MOST_WORDS, least_count: int
 def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The firmest phrases of each language in the table ``documents``."""
     found = collocations(spark.read.parquet(f"{folder}/documents.parquet"))
-    firmest = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = found.withColumn("rank", F.row_number().over(firmest)).where(F.col("rank") <= TOP)
+    # Each language's phrases are first ranked in as many parts as a shuffle has, so the last ranking sees few of them.
+    places = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranked = found.withColumn("place", F.pmod(F.xxhash64("phrase"), F.lit(places)))
+    for within in (["lang", "place"], ["lang"]):
+        firmest = Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(firmest)).where(F.col("rank") <= TOP)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
