@@ -36,67 +36,49 @@ def task_time_to_close(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_task_marks(rows: DataFrame) -> DataFrame:
-    """Mark each activity row with the task's first-comment id and first-contact comment id.
+def task_first_comments(lead: DataFrame, deal: DataFrame, task: DataFrame, comment: DataFrame) -> DataFrame:
+    """Tasks of deals whose lead exists, each with its ``first`` comment and first ``contact`` comment (id, created_at).
 
-    Adds ``task_first_comment_id`` and ``task_contact_comment_id`` (per task,
-    NULL on rows without a task).  The per-task ids are reduced on the map side
-    and joined back on the unique task id.
+    Comments are read once and reduced per task before the shuffle.
     """
-    marks = (
-        rows.where(F.col("deal_task_id").isNotNull())
-        .groupBy("deal_task_id")
-        .agg(
-            F.min("comment_id").alias("task_first_comment_id"),
-            F.min(F.when(F.col("comment_status") == F.lit(CONTACT_STATUS), F.col("comment_id"))).alias(
-                "task_contact_comment_id"
-            ),
-        )
-        .withColumnRenamed("deal_task_id", "mark_task_id")
+    leads = lead.select(F.col("id").alias("lead_id"))
+    deals = deal.select(F.col("id").alias("deal_id"), F.col("lead_id").alias("deal_lead_id"))
+    tasks = task.select(
+        F.col("id").alias("deal_task_id"),
+        F.col("deal_id").alias("task_deal_id"),
+        "task_status",
+        F.col("created_at").alias("task_created_at"),
+        F.col("updated_at").alias("task_updated_at"),
     )
-    return rows.join(marks, F.col("deal_task_id") == F.col("mark_task_id"), "left").drop("mark_task_id")
-
-
-def first_activity_hours():
-    """Hours to a task's first activity, evaluated on the task's first row."""
-    return F.when(
-        F.col("comment_id").isNotNull(), hours_between("task_created_at", "comment_created_at")
-    ).when(F.col("task_status") == F.lit(TRANSFER_STATUS), hours_between("task_created_at", "task_updated_at"))
-
-
-def is_task_first_row():
-    return F.col("deal_task_id").isNotNull() & F.col("comment_id").eqNullSafe(F.col("task_first_comment_id"))
+    known = tasks.join(deals, F.col("task_deal_id") == F.col("deal_id")).join(leads, F.col("deal_lead_id") == F.col("lead_id"))
+    row = F.struct("id", "created_at")
+    firsts = (
+        comment.where(F.col("deal_id").isNotNull() & F.col("deal_task_id").isNotNull())
+        .groupBy(F.col("deal_id").alias("c_deal_id"), F.col("deal_task_id").alias("c_task_id"))
+        .agg(F.min(row).alias("first"), F.min(F.when(F.col("status") == F.lit(CONTACT_STATUS), row)).alias("contact"))
+    )
+    on_task = (F.col("deal_id") == F.col("c_deal_id")) & (F.col("deal_task_id") == F.col("c_task_id"))
+    return known.join(firsts, on_task, "left").drop("task_deal_id", "deal_lead_id", "c_deal_id", "c_task_id")
 
 
-def task_time_to_first_activity(rows: DataFrame) -> DataFrame:
-    """One row per task: hours to its first comment, or to its transfer when it has none."""
-    marked = with_task_marks(rows)
-    return marked.where(is_task_first_row()).select(
-        "lead_id",
-        "deal_id",
-        "deal_task_id",
-        F.col("comment_id").alias("first_comment_id"),
-        first_activity_hours().alias("time_first_activity"),
+def task_time_to_first_activity(tasks: DataFrame) -> DataFrame:
+    """One row per task of ``task_first_comments``: hours to its first comment, or to its transfer when it has none."""
+    hours = F.when(F.col("first").isNotNull(), hours_between("task_created_at", "first.created_at")).when(
+        F.col("task_status") == F.lit(TRANSFER_STATUS), hours_between("task_created_at", "task_updated_at")
+    )
+    return tasks.select(
+        "lead_id", "deal_id", "deal_task_id", F.col("first.id").alias("first_comment_id"), hours.alias("time_first_activity")
     )
 
 
-def task_time_to_first_contact(rows: DataFrame) -> DataFrame:
-    """One row per task: its lowest-id ``contacted`` comment and the hours to it."""
-    per_task = rows.where(F.col("deal_task_id").isNotNull()).groupBy("deal_id", "deal_task_id").agg(
-        F.any_value("lead_id").alias("lead_id"),
-        F.min(
-            F.when(
-                F.col("comment_status") == F.lit(CONTACT_STATUS),
-                F.struct("comment_id", "comment_created_at", "task_created_at"),
-            )
-        ).alias("contact"),
-    )
-    return per_task.select(
+def task_time_to_first_contact(tasks: DataFrame) -> DataFrame:
+    """One row per task of ``task_first_comments``: its lowest-id ``contacted`` comment and the hours to it."""
+    return tasks.select(
         "lead_id",
         "deal_id",
         "deal_task_id",
-        F.col("contact.comment_id").alias("contact_comment_id"),
-        hours_between("contact.task_created_at", "contact.comment_created_at").alias("time_first_contacted"),
+        F.col("contact.id").alias("contact_comment_id"),
+        hours_between("task_created_at", "contact.created_at").alias("time_first_contacted"),
     )
 
 

@@ -105,12 +105,14 @@ def run_task_time_to_close(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_task_time_to_first_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from each task's creation to its first comment, or to its transfer."""
-    return tm.task_time_to_first_activity(_deal_rows(_snapshot(spark, source_dir)))
+    s = _snapshot(spark, source_dir)
+    return tm.task_time_to_first_activity(tm.task_first_comments(s.lead, s.deal, s.deal_task, s.deal_comment))
 
 
 def run_task_time_to_first_contact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hours from each task's creation to its first contact comment."""
-    return tm.task_time_to_first_contact(_deal_rows(_snapshot(spark, source_dir)))
+    s = _snapshot(spark, source_dir)
+    return tm.task_time_to_first_contact(tm.task_first_comments(s.lead, s.deal, s.deal_task, s.deal_comment))
 
 
 def run_task_time_doing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from leasefunnel.operators import task_metrics as tm
 from leasefunnel.operators.deal_metrics import deal_hours
 from leasefunnel.operators.quantiles import exact_percentiles
 from leasefunnel.operators.relational import surrogate_id
-from leasefunnel.operators.timeline import deal_activity
 from leasefunnel.plans.activity import _snapshot
 from leasefunnel.sources.snapshot import Snapshot
 
@@ -245,9 +244,8 @@ def area_demand_by_mall(s: Snapshot) -> DataFrame:
 
 
 def staff_response_times(s: Snapshot) -> DataFrame:
-    firsts = tm.task_time_to_first_contact(deal_activity(s.lead, s.deal, s.deal_task, s.deal_comment)).where(
-        F.col("contact_comment_id").isNotNull()
-    )
+    tasks = tm.task_first_comments(s.lead, s.deal, s.deal_task, s.deal_comment)
+    firsts = tm.task_time_to_first_contact(tasks).where(F.col("contact_comment_id").isNotNull())
     credited = firsts.join(
         s.deal_comment.select(F.col("id").alias("c_id"), "user_id"), F.col("contact_comment_id") == F.col("c_id")
     ).select("user_id", "time_first_contacted")

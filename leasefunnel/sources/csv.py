@@ -39,12 +39,25 @@ MART_IMPORT_NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NULL", "null", "No
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
+def has_records_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some record of a CSV may go on over a line end: then a line holds an odd number of quotes.
+
+    Lines of white space only also count, since a reader that works line by line leaves them out.
+    """
+    value = F.col("value")
+    odd_quotes = F.length(F.regexp_replace(value, '[^"]', "")) % 2 == 1
+    return not spark.read.text(path).where(odd_quotes | value.rlike(r"^\s+$")).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV with quoted, possibly multi-line fields, every column as a string."""
+    """Read a headed CSV with quoted fields, every column as a string.
+
+    Files are split over tasks, unless a field holds a line end: then each file is read by one task.
+    """
     return spark.read.csv(
         path,
         header=True,
-        multiLine=True,
+        multiLine=has_records_over_lines(spark, path),
         quote='"',
         escape='"',
         inferSchema=False,

@@ -90,6 +90,20 @@ def test_scan_csv_round_trip_and_tokens(spark, tmp_path):
     assert back[1]["created_at"] == ts
 
 
+def test_csv_without_line_ends_in_fields_is_split_over_tasks(spark, tmp_path):
+    # Made-up rows for the test: quotes, commas and blanks, but no line ends.
+    rows = spark.range(20_000).select("id", F.concat(F.lit(' "x", '), F.col("id").cast("string")).alias("note"))
+    path = str(tmp_path / "flat_csv")
+    csv.write_csv(rows.coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = csv.scan_csv(spark, path, rows.schema)
+        assert back.rdd.getNumPartitions() > 2
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_overwrite_table_replaces_content(spark, tmp_path):
     target = str(tmp_path / "t")
     overwrite_table(spark.createDataFrame([(1, "a"), (3, "c")], "id long, v string"), target)
@@ -145,6 +159,19 @@ def test_jdbc_ranges_hold_few_rows_despite_an_extreme_id(spark):
     assert sum(sizes) == 1001 and len(sizes) >= 4 and max(sizes) <= 301
 
 
+def test_jdbc_ranges_need_two_queries_for_even_ids(spark, monkeypatch):
+    from pyspark.sql import DataFrameReader
+
+    url = "jdbc:derby:memory:leasefunnel_even_ranges_test;create=true"
+    spark.range(-500, 5000).write.format("jdbc").options(url=url, dbtable='"even"').save()
+    queries, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, *a, **k: queries.append(1) or load(reader, *a, **k))
+    ranges = jdbc.key_ranges(spark, {"url": url}, '"even"', '"id"', 1000)
+    assert len(queries) == 2
+    assert ranges[0][0] == -500 and ranges[-1][1] == 4999 and all(hi - lo < 1000 for lo, hi in ranges)
+    assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_failed_overwrite_keeps_the_old_rows(spark, tmp_path):
     target = str(tmp_path / "t")
     overwrite_table(spark.createDataFrame([(1, "a")], "id long, v string"), target)

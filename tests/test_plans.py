@@ -52,3 +52,10 @@ def test_current_state_reads_no_comment_text(spark, tiny, capsys):
     activity.run_deal_current_state(spark, tiny).explain(mode="formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
     assert scans and not any("text:" in line or "loi_reference:" in line for line in scans)
+
+
+@pytest.mark.parametrize("job", [activity.run_task_time_to_first_activity, activity.run_task_time_to_first_contact])
+def test_first_comments_of_tasks_read_comments_once(spark, tiny, capsys, job):
+    job(spark, tiny).explain(mode="formatted")
+    locations = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Location")]
+    assert sum("crm_deal_comment" in line for line in locations) == 1
