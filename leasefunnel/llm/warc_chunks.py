@@ -44,9 +44,14 @@ def _headers(page_id: int | None, url: str | None, refers_to: int | None, size:
     return "\r\n".join(["WARC/1.1", *fields, "", ""]).encode(), http
 
 
+def shared_store(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of ``folder`` and the path in it.  Spark's ``s3a://`` and ``s3n://`` are ``s3://`` to PyArrow."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+
+
 def _writer(folder: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pyarrow.fs.FileSystem.from_uri(folder)
+        store, root = shared_store(folder)
         store.create_dir(root, recursive=True)
         out, path, records = None, "", 0
 
@@ -146,7 +151,7 @@ def record_chunks(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
 
 def _reader(folder: str, chunk_bytes: int, with_data: bool):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = pyarrow.fs.FileSystem.from_uri(folder)
+        store, _ = shared_store(folder)
         names = [field.split()[0] for field in CHUNK_SCHEMA.split(", ")] + ["data"] * with_data
         types = [pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.bool_(), pa.string()] + [pa.binary()] * with_data
 

@@ -85,6 +85,13 @@ def test_archives_round_trip(spark, tmp_path):
     assert len(parts) > 7 and b"".join(p.data for p in parts) == big.encode() and max(p.n_bytes for p in parts) <= 700
 
 
+def test_archives_may_lie_where_spark_writes(tmp_path):
+    for scheme in ("s3a", "s3n", "s3"):
+        store, path = warc_chunks.shared_store(f"{scheme}://bucket/archives?region=eu-west-1")
+        assert store.type_name == "s3" and path == "bucket/archives"
+    assert warc_chunks.shared_store(f"file://{tmp_path}")[1] == str(tmp_path)
+
+
 def test_cheapest_transfers_move_only_the_surplus():
     sizes, capacities = [50, 0, 10, 40], [25, 25, 25, 25]
     flow = resharding.cheapest_transfers(sizes, capacities)
