@@ -32,6 +32,7 @@ def skewed(spark, sf001, tmp_path_factory) -> str:
     for table in SOURCE_SCHEMAS:
         src = moved if table == "deal_comment" else spark.read.parquet(str(folder / f"{stored_name(table)}.parquet.tmp"))
         src.repartition(6).write.parquet(str(folder / f"{stored_name(table)}.parquet"))
+    spark.read.parquet(f"{sf001}/crm_area_deal_change.parquet").write.parquet(str(folder / "crm_area_deal_change.parquet"))
     return str(folder)
 
 
