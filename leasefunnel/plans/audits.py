@@ -18,7 +18,7 @@ from leasefunnel.functions.scalar import HOURS_LIMIT
 from leasefunnel.operators.location import LEAD_CODE_COLUMNS
 from leasefunnel.operators.relational import ranged_positions
 from leasefunnel.schemas import SOURCE_SCHEMAS, stored_name
-from leasefunnel.session import checkpoint_root, tune_session
+from leasefunnel.session import checkpoint_root, settle_compactly, tune_session
 from leasefunnel.sources.snapshot import Snapshot, load_snapshot
 
 # Columns that identify a row's parent and must not be NULL.
@@ -61,7 +61,10 @@ RULES = ("null_key", "dangling", "unknown_code", "repeated_row")
 
 
 def _flagged(s: Snapshot, table: str) -> DataFrame:
-    """The table's rows with one boolean column per rule (repeated rows handled apart)."""
+    """The table's rows with one boolean column per rule (repeated rows handled apart).
+
+    Only the distinct keys of a reference are compared with its parent table; the few that are missing there then mark rows.
+    """
     tables = s.tables()
     df = tables[table]
     cols = df.columns
@@ -76,10 +79,11 @@ def _flagged(s: Snapshot, table: str) -> DataFrame:
     for i, ((t, c), parent) in enumerate(REFERENCES.items()):
         if t != table:
             continue
-        hit = f"_hit{i}"
-        parents = tables[parent].select(F.col("id").alias(f"_pid{i}"), F.lit(True).alias(hit))
-        df = df.join(parents, F.col(c) == F.col(f"_pid{i}"), "left").drop(f"_pid{i}")
-        dangling = dangling | (F.col(c).isNotNull() & F.col(hit).isNull())
+        key = f"_missing{i}"
+        keys = tables[table].select(F.col(c).alias(key)).where(F.col(key).isNotNull()).distinct()
+        missing = settle_compactly(keys.join(tables[parent].select(F.col("id").alias("_pid")), F.col(key) == F.col("_pid"), "left_anti"))
+        df = df.join(missing, F.col(c) == F.col(key), "left")
+        dangling = dangling | F.col(key).isNotNull()
     return df.select(
         *cols,
         null_key.alias("null_key"),
@@ -97,7 +101,7 @@ def _repeated(df: DataFrame, has_id: bool) -> DataFrame:
     cols = df.columns
     if has_id:
         dup_ids = df.groupBy("id").count().where(F.col("count") > 1).select(F.col("id").alias("_dup_id"))
-        df = df.join(dup_ids, F.col("id") == F.col("_dup_id"), "left_semi")
+        df = df.join(settle_compactly(dup_ids), F.col("id") == F.col("_dup_id"), "left_semi")
     counted = df.groupBy(*cols).count().where(F.col("count") > 1)
     # Emit count - 1 copies per repeated row value.
     return counted.select(*cols, F.explode(F.sequence(F.lit(2), F.col("count"))).alias("_copy")).drop("_copy")
@@ -109,12 +113,12 @@ def bad_rows(s: Snapshot) -> DataFrame:
     for table in SOURCE_SCHEMAS:
         flagged = _flagged(s, table)
         row = F.to_json(F.struct(*[F.col(c) for c in s.tables()[table].columns]))
-        for rule in ("null_key", "dangling", "unknown_code"):
-            parts.append(
-                flagged.where(F.col(rule)).select(
-                    F.lit(stored_name(table)).alias("table_name"), F.lit(rule).alias("rule"), row.alias("row")
-                )
+        broken = F.array_compact(F.array(*[F.when(F.col(rule), F.lit(rule)) for rule in ("null_key", "dangling", "unknown_code")]))
+        parts.append(
+            flagged.withColumn("_rule", F.explode(broken)).select(
+                F.lit(stored_name(table)).alias("table_name"), F.col("_rule").alias("rule"), row.alias("row")
             )
+        )
         has_id = "id" in s.tables()[table].columns
         rep = _repeated(s.tables()[table], has_id)
         parts.append(

@@ -36,3 +36,9 @@ def test_source_validation_counts_and_quarantine(spark, data_root, folder, tmp_p
     assert_matches_sql(counts, sql.SOURCE_RULE_COUNTS, source)
     stored = spark.read.parquet(quarantine)
     assert stored.count() == sum(r["bad_rows"] for r in counts.collect())
+
+
+def test_references_are_looked_up_once_per_table(spark, tiny):
+    bad = jobs.bad_rows(load_snapshot(spark, tiny))
+    plan = bad._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") <= len(jobs.REFERENCES)
