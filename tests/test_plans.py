@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from leasefunnel.plans import activity, audits, marts, reports
 from leasefunnel.session import tune_session
@@ -59,3 +60,9 @@ def test_first_comments_of_tasks_read_comments_once(spark, tiny, capsys, job):
     job(spark, tiny).explain(mode="formatted")
     locations = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Location")]
     assert sum("crm_deal_comment" in line for line in locations) == 1
+
+
+def test_tasks_get_small_parts_of_a_large_shuffle(spark):
+    noise = tune_session(spark).range(10_000_000).select(F.xxhash64("id").alias("a"))
+    parts = noise.repartition("a").groupBy(F.spark_partition_id()).count().collect()  # about 100 MB
+    assert len(parts) >= 6
