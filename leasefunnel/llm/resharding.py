@@ -18,6 +18,8 @@ from leasefunnel.llm.ordering import block_totals, packed, shuffled, with_runnin
 from leasefunnel.session import checkpoint_root, settle, settle_compactly
 
 SHARDS = 16
+#: Whole texts lie on disk twice while shards are rewritten, so they are packed tightly.
+COMPRESSION = "zstd"
 RESULTS = ["size", "old_shard", "shard", "slot"]
 
 
@@ -114,13 +116,13 @@ def rewrite_affected_shards(placed: DataFrame, folder: str) -> list[int]:
     affected = sorted(r[0] for r in moves.distinct().collect())
     placed.where(F.col("shard").isin(affected)).repartition("shard", F.floor(F.col("slot") / 100_000)).write.partitionBy(
         "shard"
-    ).parquet(folder)
+    ).parquet(folder, compression=COMPRESSION)
     return affected
 
 
 def move_documents(placed: DataFrame) -> DataFrame:
     """Write new files for the shards of ``placed`` that change; return its rows from the files that now hold them."""
-    spark, placed = placed.sparkSession, settle(placed)
+    spark, placed = placed.sparkSession, settle(placed, COMPRESSION)
     folder = f"{checkpoint_root(spark)}/shards/{uuid.uuid4().hex}"
     affected = rewrite_affected_shards(placed, folder)
     moved = spark.read.schema(placed.schema).parquet(folder)
