@@ -66,3 +66,9 @@ def test_tasks_get_small_parts_of_a_large_shuffle(spark):
     noise = tune_session(spark).range(10_000_000).select(F.xxhash64("id").alias("a"))
     parts = noise.repartition("a").groupBy(F.spark_partition_id()).count().collect()  # about 100 MB
     assert len(parts) >= 6
+
+
+def test_tasks_scan_small_parts_of_large_files(spark, tmp_path):
+    noise = str(tmp_path / "noise")
+    tune_session(spark).range(10_000_000).select(F.xxhash64("id").alias("a")).write.parquet(noise)  # about 80 MB
+    assert spark.read.parquet(noise).rdd.getNumPartitions() >= 5
