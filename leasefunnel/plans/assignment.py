@@ -31,17 +31,19 @@ def fill_evenly(members: DataFrame) -> DataFrame:
     ``group_id``, ``user_id`` and ``given``.  Members are filled up to one level, like vessels that stand on steps; those
     who start above it get nothing.  One task orders the people of a team, never its tasks.
     """
-    so_far = Window.partitionBy("group_id").orderBy("others", "user_id").rowsBetween(Window.unboundedPreceding, 0)
+    team = Window.partitionBy("group_id")
+    so_far = team.orderBy("others", "user_id").rowsBetween(Window.unboundedPreceding, 0)
     ranked = members.withColumns({"place": F.count(F.lit(1)).over(so_far), "below": F.sum("others").over(so_far)})
-    reached = (
-        ranked.where(F.col("place") * F.col("others") - F.col("below") < F.col("pool"))
-        .groupBy(F.col("group_id").alias("g"))
-        .agg(F.max("place").alias("sharers"), F.max(F.col("below") + F.col("pool")).alias("total"))
+    reached = F.col("place") * F.col("others") - F.col("below") < F.col("pool")
+    filled = ranked.withColumns(
+        {
+            "sharers": F.max(F.when(reached, F.col("place"))).over(team),
+            "total": F.max(F.when(reached, F.col("below") + F.col("pool"))).over(team),
+        }
     )
     level = F.expr("total div sharers - others") + F.when(F.col("place") <= F.col("total") % F.col("sharers"), 1).otherwise(0)
-    return ranked.join(reached, F.col("group_id") == F.col("g"), "left").select(
-        "group_id", "user_id", F.when(F.col("place") <= F.col("sharers"), level).otherwise(0).cast("long").alias("given")
-    )
+    given = F.when(F.col("place") <= F.col("sharers"), level).otherwise(0)
+    return filled.select("group_id", "user_id", given.cast("long").alias("given"))
 
 
 def balanced_shares(members: DataFrame, work: DataFrame) -> DataFrame:
@@ -54,31 +56,21 @@ def balanced_shares(members: DataFrame, work: DataFrame) -> DataFrame:
     """
     start = members.join(work, "group_id").select("group_id", "user_id", F.lit(0).alias("others"), F.col("tasks").alias("pool"))
     shares = fill_evenly(start)
+    team, user = Window.partitionBy("group_id"), Window.partitionBy("user_id")
+    most, least = F.max(F.when(F.col("given") > 0, F.col("load"))).over(team), F.min("load").over(team)
+    uneven = F.expr(f"coalesce(100 * (most - least) > greatest(100, {TOLERATED_PERCENT} * most), false)")
     for turn in count():
-        loads = shares.groupBy(F.col("user_id").alias("u")).agg(F.sum("given").alias("load"))
-        shares = settle_compactly(shares.join(loads, F.col("user_id") == F.col("u")).drop("u"))
-        most, least = F.max(F.when(F.col("given") > 0, F.col("load"))), F.min("load")
-        uneven = (
-            shares.groupBy("group_id")
-            .agg(most.alias("most"), least.alias("least"))
-            .where(F.expr(f"100 * (most - least) > greatest(100, {TOLERATED_PERCENT} * most)"))
-            .select("group_id")
-        )
-        if uneven.isEmpty():
-            return shares.drop("load")
-        joined = (
-            shares.join(uneven, "group_id", "left_semi")
-            .groupBy(F.col("user_id").alias("u"))
-            .agg(F.max(F.struct(F.xxhash64("group_id", F.lit(turn)).alias("draw"), F.col("group_id").alias("g"))).alias("team"))
-        )
-        movers = shares.join(joined, (F.col("user_id") == F.col("u")) & (F.col("group_id") == F.col("team.g")))
-        pools = movers.groupBy("group_id").agg(F.sum("given").alias("pool"))
-        moved = fill_evenly(
-            movers.select("group_id", "user_id", (F.col("load") - F.col("given")).alias("others")).join(pools, "group_id")
-        )
-        shares = shares.drop("load").join(moved.withColumnRenamed("given", "now"), ["group_id", "user_id"], "left").select(
-            "group_id", "user_id", F.coalesce("now", "given").alias("given")
+        loaded = shares.withColumn("load", F.sum("given").over(user)).withColumns({"most": most, "least": least})
+        shares = settle_compactly(loaded.select("group_id", "user_id", "given", "load", uneven.alias("uneven")))
+        if shares.where("uneven").isEmpty():
+            return shares.select("group_id", "user_id", "given")
+        draw = F.struct(F.xxhash64("group_id", F.lit(turn)).alias("draw"), F.col("group_id").alias("team"))
+        joined = shares.withColumn("joined", F.max(F.when(F.col("uneven"), draw)).over(user)["team"])
+        moves = F.col("group_id").eqNullSafe(F.col("joined"))
+        movers = joined.where(moves).select(
+            "group_id", "user_id", (F.col("load") - F.col("given")).alias("others"), F.sum("given").over(team).alias("pool")
         )
+        shares = fill_evenly(movers).unionByName(joined.where(~moves).select("group_id", "user_id", "given"))
 
 
 def deal_out(tasks: DataFrame, shares: DataFrame) -> DataFrame:

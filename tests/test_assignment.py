@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from leasefunnel.plans import activity_sql
-from leasefunnel.plans.assignment import balanced_shares, deal_out, run_open_task_assignment
+from leasefunnel.plans.assignment import balanced_shares, deal_out, fill_evenly, run_open_task_assignment
 from tests.compare import duck
 
 OPEN_LATEST_TASKS = """
@@ -56,3 +56,12 @@ def test_no_tasks(spark):
     links = spark.createDataFrame([(1, 1)], "group_id long, user_id long")
     shares = balanced_shares(links, tasks.groupBy("group_id").count().withColumnRenamed("count", "tasks"))
     assert deal_out(tasks, shares).collect() == []
+
+
+def test_a_team_is_filled_up_in_one_shuffle(spark):
+    members = spark.createDataFrame([(1, 1, 0, 7), (1, 2, 3, 7), (1, 3, 9, 7)], "group_id long, user_id long, others long, pool long")
+    filled = fill_evenly(members)
+    assert sorted(tuple(r) for r in filled.collect()) == [(1, 1, 5), (1, 2, 2), (1, 3, 0)]
+    plan = filled._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+    assert filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
