@@ -104,6 +104,31 @@ def test_csv_without_line_ends_in_fields_is_split_over_tasks(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_with_line_ends_in_fields_is_split_over_tasks(spark, tmp_path, line_end):
+    # Made-up rows for the test: line ends, quotes and commas, blank lines, and one text longer than a part of the file.
+    texts = ['one\n"two",\n\nthree', "plain", "", '"', "\n", 'a\r\n"\n"', "x,\n" * 60_000, "end\n"]
+    rows = [(i, texts[6] if i == 700 else texts[i % 8 if i % 8 != 6 else 0]) for i in range(6000)]
+    records = ["id,note"] + [f'{i},"{t.replace(chr(34), chr(34) * 2)}"' for i, t in rows]
+    folder = tmp_path / "long_csv"
+    folder.mkdir()
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_bytes((line_end.join(records) + line_end).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        text = csv.read_csv_text(spark, str(folder))
+        assert not any(f.endswith(".csv") for f in text.inputFiles())
+        assert sorted((int(r["id"]), r["note"] or "") for r in text.collect()) == sorted(rows * 2)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_with_quotes_inside_unquoted_fields(spark, tmp_path):
+    path = tmp_path / "inches.csv"
+    path.write_text('id,size,note\n1,5" pipe,"a\nb"\n2,7,c\n')
+    assert sorted(tuple(r) for r in csv.read_csv_text(spark, str(path)).collect()) == [("1", '5" pipe', "a\nb"), ("2", "7", "c")]
+
+
 def test_overwrite_table_replaces_content(spark, tmp_path):
     target = str(tmp_path / "t")
     overwrite_table(spark.createDataFrame([(1, "a"), (3, "c")], "id long, v string"), target)
